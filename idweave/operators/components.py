@@ -32,7 +32,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from idweave.operators.dictionary import build_dictionary, encode_links
@@ -55,39 +55,47 @@ def star_edges(coded_links: DataFrame, group_col: str = "record_id") -> DataFram
     )
 
 
-def _neighbour_stats(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+def _round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """One large-star then small-star step on oriented edges (src > dst).
+
+    The least neighbour of a vertex is always one of its smaller neighbours,
+    so m(w) = least(w, min dst of w's own edges): no union of both edge
+    directions is needed. Two observations ride along the same job and tell
+    whether the *input* was already a star forest: no vertex with two
+    smaller neighbours, and no edge whose smaller end has a smaller
+    neighbour itself.
+    """
+    out_degree = Observation()
+    chained = Observation()
+    mins = (
+        edges.groupBy("src")
+        .agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n"))
+        .observe(out_degree, F.coalesce(F.max("n"), F.lit(0)).alias("max_smaller"))
     )
-    return both.groupBy("u").agg(
-        F.least(F.min("v"), F.col("u")).alias("m"),
-        F.count_if(F.col("v") < F.col("u")).alias("smaller"),
-        F.count_if(F.col("v") > F.col("u")).alias("larger"),
+    # Large star: each edge (s, d) re-points s to m(d).
+    large = (
+        edges.join(mins.select(F.col("src").alias("dst"), "m"), "dst", "left")
+        .observe(chained, F.count_if(F.col("m").isNotNull()).alias("chained"))
+        .select("src", F.coalesce("m", "dst").alias("dst"))
     )
-
-
-def _is_star_forest(stats: DataFrame) -> bool:
-    bad = (F.col("smaller") > 1) | ((F.col("smaller") >= 1) & (F.col("larger") >= 1))
-    return stats.where(bad).isEmpty()
-
-
-def _large_star(edges: DataFrame, stats: DataFrame) -> DataFrame:
-    # Each edge (src > dst) is seen from its smaller end dst: src is a larger
-    # neighbour of dst and is re-pointed to m(dst).
-    return edges.join(
-        stats.select(F.col("u").alias("dst"), F.col("m").alias("m")), "dst"
-    ).select("src", F.col("m").alias("dst"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    mins = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    own = mins.select("src", F.col("m").alias("dst"))
-    others = (
-        edges.join(mins, "src")
-        .where(F.col("dst") != F.col("m"))
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    # Small star: each vertex links itself and its smaller neighbours to the
+    # least of them. Every source has at least one row in the join, so both
+    # kinds of edge come out of the same rows; self-loops are dropped.
+    small_min = large.groupBy("src").agg(F.min("dst").alias("m"))
+    pairs = large.join(small_min, "src").select(
+        F.inline(
+            F.array(
+                F.struct(F.col("src").alias("a"), F.col("m").alias("b")),
+                F.struct(F.col("dst").alias("a"), F.col("m").alias("b")),
+            )
+        )
+    )
+    nxt = (
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .distinct()
     )
-    return own.unionByName(others).distinct()
+    return nxt, out_degree, chained
 
 
 def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, int]:
@@ -96,25 +104,24 @@ def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
     Returns ``(parents, rounds)`` where ``parents`` maps every non-root vertex
     that occurs in an edge to its component's least vertex, as ``(src, dst)``.
     Vertices absent from ``parents`` are their own component's least vertex.
+    ``rounds`` counts the rounds that changed the graph; one more round, run in
+    the same job as the last checkpoint, confirms the fixed point.
     """
-    current = edges.checkpoint()
+    current = edges
     rounds = 0
     while True:
-        stats = _neighbour_stats(current).persist()
-        try:
-            if _is_star_forest(stats):
-                break
-            if rounds >= max_rounds:
-                raise RoundLimitExceeded(
-                    f"connected components did not converge within {max_rounds} rounds"
-                )
-            rounds += 1
-            nxt = _small_star(_large_star(current, stats)).checkpoint()
-        finally:
-            stats.unpersist()
+        nxt, out_degree, chained = _round(current)
+        nxt = nxt.checkpoint()
+        if out_degree.get["max_smaller"] <= 1 and chained.get["chained"] == 0:
+            break
+        rounds += 1
+        if rounds > max_rounds:
+            raise RoundLimitExceeded(
+                f"connected components did not converge within {max_rounds} rounds"
+            )
         current = nxt
     log.info("connected components converged after %d rounds", rounds)
-    return current, rounds
+    return nxt, rounds
 
 
 @dataclass
@@ -123,13 +130,13 @@ class Components:
 
     dictionary: DataFrame  # identifier, code
     coded_links: DataFrame  # <group_col>, code
-    roots: DataFrame  # code, root
+    roots: DataFrame  # identifier, code, root
     rounds: int
     group_col: str = "record_id"
 
     def identifier_roots(self) -> DataFrame:
         """identifier, code, root for every vertex."""
-        return self.dictionary.join(self.roots, "code")
+        return self.roots
 
     def component_sizes(self) -> DataFrame:
         """root, size (distinct identifiers)."""
@@ -138,7 +145,7 @@ class Components:
     def group_roots(self) -> DataFrame:
         """<group_col>, root: every group (record) lies in exactly one component."""
         least = self.coded_links.groupBy(self.group_col).agg(F.min("code").alias("code"))
-        return least.join(self.roots, "code").select(self.group_col, "root")
+        return least.join(self.roots.select("code", "root"), "code").select(self.group_col, "root")
 
     def component_records(self) -> DataFrame:
         """root, records (distinct groups in the component)."""
@@ -157,14 +164,19 @@ def link_components(
     max_rounds: int = 50,
     dictionary: DataFrame | None = None,
 ) -> Components:
-    """Cluster the identifiers of ``links`` (group_col, identifier), no size cap."""
+    """Cluster the identifiers of ``links`` (group_col, identifier), no size cap.
+
+    The encoded links are kept in memory and on disk for the final joins; the
+    dictionary and every round are checkpointed, so a lost block is rebuilt
+    from short, deterministic lineage.
+    """
     if dictionary is None:
-        dictionary = build_dictionary(links)
-    coded = encode_links(links, dictionary, group_col).checkpoint()
+        dictionary = build_dictionary(links, dense=False)
+    coded = encode_links(links, dictionary, group_col).persist()
     parents, rounds = star_components(star_edges(coded, group_col), max_rounds)
-    roots = dictionary.select("code").join(
+    roots = dictionary.join(
         parents.select(F.col("src").alias("code"), F.col("dst").alias("root")), "code", "left"
-    ).select("code", F.coalesce("root", "code").alias("root"))
+    ).select("identifier", "code", F.coalesce("root", "code").alias("root"))
     return Components(dictionary, coded, roots, rounds, group_col)
 
 

@@ -19,13 +19,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_rank_codes(values: DataFrame, col: str, code_col: str = "code") -> DataFrame:
-    """Give each row of ``values`` (distinct in ``col``) its 0-based rank by ``col``.
+def rank_codes(values: DataFrame, col: str, code_col: str = "code", dense: bool = True) -> DataFrame:
+    """Give each row of ``values`` (distinct in ``col``) a code that sorts like ``col``.
 
-    Returns a checkpointed DataFrame ``(col, code_col)``; codes run from 0 to
-    n - 1 without gaps.
+    With ``dense`` the code is the 0-based rank, so codes run from 0 to n - 1
+    without gaps. Without it the code is (range partition << 33) + position,
+    which orders the same way and saves the offsets step; clustering only
+    needs the order. Returns a checkpointed DataFrame ``(col, code_col)``.
     """
-    pinned = values.select(col).repartitionByRange(col).sortWithinPartitions(col).checkpoint()
+    ranged = values.select(col).repartitionByRange(col).sortWithinPartitions(col)
+    if not dense:
+        return ranged.select(col, F.monotonically_increasing_id().alias(code_col)).checkpoint()
+    pinned = ranged.checkpoint()
     tagged = pinned.select(
         col,
         F.spark_partition_id().alias("_part"),
@@ -45,14 +50,14 @@ def dense_rank_codes(values: DataFrame, col: str, code_col: str = "code") -> Dat
     )
 
 
-def build_dictionary(identifiers: DataFrame, col: str = "identifier") -> DataFrame:
-    """Distinct values of ``col`` with dense codes in ascending binary order.
+def build_dictionary(identifiers: DataFrame, col: str = "identifier", dense: bool = True) -> DataFrame:
+    """Distinct values of ``col`` with codes in ascending binary order.
 
     Columns: identifier, code. The result is written once (checkpointed) and
     must be reused for every encode and decode of the same run.
     """
     distinct = identifiers.select(F.col(col).alias("identifier")).distinct()
-    return dense_rank_codes(distinct, "identifier")
+    return rank_codes(distinct, "identifier", dense=dense)
 
 
 def encode_links(links: DataFrame, dictionary: DataFrame, group_col: str = "record_id") -> DataFrame:
