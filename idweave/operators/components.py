@@ -170,11 +170,16 @@ def link_components(
     dictionary and every round are checkpointed, so a lost block is rebuilt
     from short, deterministic lineage.
     """
-    if dictionary is None:
+    shared = dictionary is not None
+    if not shared:
         dictionary = build_dictionary(links, dense=False)
     coded = encode_links(links, dictionary, group_col).persist()
+    vertices = dictionary
+    if shared:
+        # A shared dictionary may hold identifiers these links never use.
+        vertices = dictionary.join(coded.select("code"), "code", "left_semi")
     parents, rounds = star_components(star_edges(coded, group_col), max_rounds)
-    roots = dictionary.join(
+    roots = vertices.join(
         parents.select(F.col("src").alias("code"), F.col("dst").alias("root")), "code", "left"
     ).select("identifier", "code", F.coalesce("root", "code").alias("root"))
     return Components(dictionary, coded, roots, rounds, group_col)

@@ -22,7 +22,7 @@ from idweave.operators import components as C
 from idweave.operators import entities as E
 from idweave.operators import history as H
 from idweave.operators import records as R
-from idweave.operators.dictionary import build_dictionary, encode_links
+from idweave.operators.dictionary import build_dictionary, decode_codes, dictionary_lines
 from idweave.sources import lines as L
 from idweave.sources import snapshots as S
 from idweave.sources.jdbc import JdbcTarget, write_table
@@ -109,25 +109,27 @@ def cluster_lines(lines: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int = 50
 def encoded_sets(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct kept sets as ascending code lists with their line counts: codes, copies.
 
-    Identical lines are counted first, so each distinct set is encoded once.
+    Identical lines are counted first, so each distinct set is encoded once;
+    the set itself is the grouping key when codes are gathered back.
     """
     sets = records.where("kept").groupBy("identifiers").agg(F.count(F.lit(1)).alias("copies"))
-    numbered = sets.select(F.monotonically_increasing_id().alias("_set"), "identifiers", "copies")
-    exploded = numbered.select("_set", F.explode("identifiers").alias("identifier"))
-    coded = encode_links(exploded, dictionary, "_set")
-    per_set = coded.groupBy("_set").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    return per_set.join(numbered.select("_set", "copies"), "_set").select("codes", "copies")
+    exploded = sets.select("identifiers", "copies", F.explode("identifiers").alias("identifier"))
+    coded = exploded.join(dictionary, "identifier")
+    return coded.groupBy("identifiers", "copies").agg(
+        F.array_sort(F.collect_list("code")).alias("codes")
+    ).select("codes", "copies")
 
 
 def decoded_sets(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Code lists back to sorted identifier sets: identifiers, copies."""
-    from idweave.operators.dictionary import decode_codes
+    """Code lists back to sorted identifier sets: identifiers, copies.
 
-    numbered = encoded.select(F.monotonically_increasing_id().alias("_set"), "codes", "copies")
-    exploded = numbered.select("_set", F.explode("codes").alias("code"))
+    A code missing from the dictionary makes the job fail.
+    """
+    exploded = encoded.select("codes", "copies", F.explode("codes").alias("code"))
     decoded = decode_codes(exploded, dictionary)
-    per_set = decoded.groupBy("_set").agg(F.array_sort(F.collect_list("identifier")).alias("identifiers"))
-    return per_set.join(numbered.select("_set", "copies"), "_set").select("identifiers", "copies")
+    return decoded.groupBy("codes", "copies").agg(
+        F.array_sort(F.collect_list("identifier")).alias("identifiers")
+    ).select("identifiers", "copies")
 
 
 # ---------------------------------------------------------------- job steps
@@ -160,8 +162,6 @@ def cluster_identifiers_job(lines: DataFrame, out_dir: str, cap: int = DEFAULT_C
     ``rejected_records/`` and ``rejected_clusters/`` (Parquet).
     """
     result = cluster_lines(lines, cap)
-    from idweave.operators.dictionary import dictionary_lines
-
     L.write_text(dictionary_lines(result.dictionary), f"{out_dir}/dictionary")
     encoded_sets(result.records, result.dictionary).write.mode("overwrite").parquet(f"{out_dir}/encoded")
     L.write_text(
