@@ -98,6 +98,13 @@ def _round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     return nxt, out_degree, chained
 
 
+def _metric(observation: Observation, name: str):
+    try:
+        return observation.get.get(name)
+    except Exception:
+        return None
+
+
 def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, int]:
     """Run the loop on edges ``(src, dst)`` of long codes with src > dst.
 
@@ -112,7 +119,15 @@ def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
     while True:
         nxt, out_degree, chained = _round(current)
         nxt = nxt.checkpoint()
-        if out_degree.get["max_smaller"] <= 1 and chained.get["chained"] == 0:
+        max_smaller = _metric(out_degree, "max_smaller")
+        chains = _metric(chained, "chained")
+        if max_smaller is None or chains is None:
+            # The optimiser removes the observed nodes of a plan it proves
+            # empty; anything else without metrics is an error.
+            if current.isEmpty():
+                break
+            raise RuntimeError("connected components round finished without its metrics")
+        if max_smaller <= 1 and chains == 0:
             break
         rounds += 1
         if rounds > max_rounds:
