@@ -208,3 +208,35 @@ def identifier_components(comp: Components) -> DataFrame:
     return comp.identifier_roots().join(per_root, "root").select(
         "identifier", "component_id", "size", "records"
     )
+
+
+def update_components(state: DataFrame, batch_links: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Fold a batch of links into stored components: (identifier, component_id).
+
+    ``state`` holds one row per identifier with its component's least
+    identifier. Only components that share an identifier with the batch are
+    re-clustered, together with the batch; each such component enters as one
+    group whose members are already a star, so the loop converges fast.
+    Untouched components are carried over as they are. Components only grow
+    or merge, and the result equals clustering all links from scratch.
+    """
+    batch_ids = batch_links.select("identifier").distinct()
+    touched = state.join(batch_ids, "identifier", "left_semi").select("component_id").distinct()
+    touched_state = state.join(touched, "component_id", "left_semi")
+    untouched = state.join(touched, "component_id", "left_anti")
+    graph = touched_state.select(
+        F.concat(F.lit("S:"), "component_id").alias("group"), "identifier"
+    ).unionByName(
+        batch_links.select(F.concat(F.lit("B:"), "record_id").alias("group"), "identifier")
+    ).distinct()
+    comp = link_components(graph, "group", max_rounds)
+    relabelled = comp.identifier_roots().join(comp.root_names(), "root").select(
+        "identifier", "component_id"
+    )
+    return untouched.select("identifier", "component_id").unionByName(relabelled)
+
+
+def component_sizes(labels: DataFrame) -> DataFrame:
+    """Add ``size``: distinct identifiers sharing the row's component_id."""
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component_id").select("identifier", "component_id", "size")

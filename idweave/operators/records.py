@@ -50,11 +50,13 @@ def extract_identifiers(
     rows: DataFrame,
     rules: list[ExtractionRule] | None = None,
     record_col: str = "record_id",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per source row and counting column with a non-null value.
 
     Values are unchanged, missing ones included; repeated source rows give
-    repeated output rows. Columns: record_id, source, identifier.
+    repeated output rows. Columns: record_id, the ``keep`` columns of the
+    source row, source, identifier.
     """
     rules = default_rules() if rules is None else rules
     candidates = F.array(
@@ -64,7 +66,7 @@ def extract_identifiers(
         ]
     )
     return (
-        rows.select(F.col(record_col).alias("record_id"), F.inline(candidates))
+        rows.select(F.col(record_col).alias("record_id"), *keep, F.inline(candidates))
         .where(F.col("identifier").isNotNull())
     )
 
@@ -73,12 +75,16 @@ def explode_links(
     rows: DataFrame,
     rules: list[ExtractionRule] | None = None,
     record_col: str = "record_id",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Distinct (record_id, identifier) links of present identifier values."""
+    """Distinct (record_id, identifier) links of present identifier values.
+
+    With ``keep``, links are distinct per value of those source columns too.
+    """
     return (
-        extract_identifiers(rows, rules, record_col)
+        extract_identifiers(rows, rules, record_col, keep)
         .where(is_present(F.col("identifier")))
-        .select("record_id", "identifier")
+        .select("record_id", *keep, "identifier")
         .distinct()
     )
 

@@ -434,3 +434,97 @@ def mint_time_ids(spark: SparkSession, table_dir: str, node: int = 0xA1B2C3D4E5F
 def standardise_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cleaned match keys for every application row."""
     return Q.standardise_identifiers(_apps(spark, table_dir))
+
+
+# ------------------------------------------------------------ reports across sources
+
+
+def entity_profile(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """Per resolved entity: records, identifiers, acceptance span and offices."""
+    from idweave.operators.analytics import entity_profile as profile
+
+    apps = _apps(spark, table_dir)
+    return profile(P.resolve_batch(apps, cap), apps)
+
+
+def crossings_per_entity(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """Border crossings attached to resolved entities through document numbers."""
+    from idweave.operators.analytics import crossings_per_entity as per_entity
+
+    mapping = P.resolve_batch(_apps(spark, table_dir), cap).mapping
+    return per_entity(mapping, read_table(spark, table_dir, "crossings"))
+
+
+def residents_without_applications(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Registered residents whose national id appears in no application."""
+    from idweave.operators.analytics import residents_without_applications as without
+
+    return without(read_table(spark, table_dir, "residents"), _apps(spark, table_dir), Q.IDENTIFIER_COLUMNS)
+
+
+def review_agreement(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """How often 'same entity' agrees with the clerks' verdicts."""
+    from idweave.operators.analytics import review_agreement as agreement
+
+    batch = P.resolve_batch(_apps(spark, table_dir), cap)
+    return agreement(E.record_entities(batch.components, cap), read_table(spark, table_dir, "match_reviews"))
+
+
+def resolve_across_sources(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """One set of entities over applications, residents and crossings."""
+    from idweave.operators.analytics import cross_source_links
+
+    links = cross_source_links(
+        _apps(spark, table_dir),
+        read_table(spark, table_dir, "residents"),
+        read_table(spark, table_dir, "crossings"),
+    )
+    mapping = P.resolve_links(links, cap).mapping
+    return mapping.where(~F.col("identifier").startswith("ref:"))
+
+
+def incremental_components(spark: SparkSession, table_dir: str,
+                           split=dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Components of rows loaded before ``split``, updated with the later rows' links."""
+    apps = _apps(spark, table_dir)
+    old_links = R.explode_links(apps.where(F.col("loaded_at") < F.lit(split)))
+    new_links = R.explode_links(apps.where(~(F.col("loaded_at") < F.lit(split))))
+    old = C.identifier_components(C.link_components(old_links)).select("identifier", "component_id")
+    state_dir = new_run_dir(spark, "incremental_components")
+    old.write.mode("overwrite").parquet(f"{state_dir}/state-0")
+    state = spark.read.parquet(f"{state_dir}/state-0")
+    updated = C.update_components(state, new_links)
+    updated.write.mode("overwrite").parquet(f"{state_dir}/state-1")
+    return C.component_sizes(spark.read.parquet(f"{state_dir}/state-1"))
+
+
+# ------------------------------------------------------------ estimates and learning
+
+
+def approx_distinct_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct identifiers per category and office."""
+    from idweave.operators.approx import approx_distinct_per_group
+
+    links = R.explode_links(_apps(spark, table_dir), keep=("category", "office_code"))
+    return approx_distinct_per_group(links, ["category", "office_code"])
+
+
+def approx_hub_identifiers(spark: SparkSession, table_dir: str, min_share: float = 0.00075) -> DataFrame:
+    """Identifiers held by a large share of the records."""
+    from idweave.operators.approx import heavy_identifiers
+
+    return heavy_identifiers(_links(spark, table_dir), min_share)
+
+
+def approx_entity_count(spark: SparkSession, table_dir: str, cap: int = CAP, rounds: int = 2) -> DataFrame:
+    """Estimated components, kept entities and mean entity size from a partial clustering."""
+    from idweave.operators.approx import partial_entity_counts
+
+    return partial_entity_counts(_links(spark, table_dir), cap, rounds)
+
+
+def pair_match_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Probability that each reviewed pair of applications is one person."""
+    from idweave.operators.classifier import train_and_score
+
+    return train_and_score(read_table(spark, table_dir, "match_reviews"), _apps(spark, table_dir))
