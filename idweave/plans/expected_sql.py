@@ -419,3 +419,66 @@ SCREEN_RECORDS_SQL = """
 SELECT record_id, remarks FROM applications
 WHERE coalesce(contains(remarks, 'lost'), false) AND record_id > '5'
 """
+
+ENTITY_PROFILE_SQL = f"""
+WITH RECURSIVE {_APP_COMPONENTS},
+kept AS (SELECT lab.identifier, lab.label FROM lab JOIN sizes USING (label) WHERE sizes.size < {T_CAP}),
+rec_ent AS (SELECT DISTINCT links.record_id, kept.label FROM links JOIN kept USING (identifier)),
+names AS (SELECT label, min(record_id) AS entity_id, count(*) AS records FROM rec_ent GROUP BY label),
+ids AS (SELECT label, count(*) AS identifiers FROM kept GROUP BY label),
+seen AS (SELECT rec_ent.label, min(a.accepted_on) AS first_accepted, max(a.accepted_on) AS last_accepted,
+                count(DISTINCT a.office_code) AS offices
+         FROM rec_ent JOIN applications a USING (record_id) GROUP BY rec_ent.label)
+SELECT names.entity_id, names.records, ids.identifiers, seen.first_accepted, seen.last_accepted, seen.offices
+FROM names JOIN ids USING (label) JOIN seen USING (label)
+"""
+
+CROSSINGS_PER_ENTITY_SQL = f"""
+WITH m AS ({_MAPPING}),
+c AS (SELECT * FROM crossings QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+SELECT m.entity_id, count(*) FILTER (WHERE c.direction = 'O') AS exits, count(*) FILTER (WHERE c.direction = 'I') AS entries,
+       count(*) AS crossings, max(c.crossed_at) AS last_crossed
+FROM c JOIN m ON c.doc_number = m.identifier GROUP BY m.entity_id
+"""
+
+RESIDENTS_WITHOUT_APPLICATIONS_SQL = f"""
+WITH v AS (SELECT id_a AS x FROM applications WHERE {_present('id_a')}
+           UNION SELECT id_b FROM applications WHERE {_present('id_b')}
+           UNION SELECT held_id FROM applications WHERE {_present('held_id')}
+           UNION SELECT issued_id FROM applications WHERE {_present('issued_id')}),
+r AS (SELECT * FROM residents QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+SELECT record_id, person_ref, national_id FROM r
+WHERE {_present('national_id')} AND national_id NOT IN (SELECT x FROM v)
+"""
+
+REVIEW_AGREEMENT_SQL = f"""
+WITH RECURSIVE {_APP_COMPONENTS},
+kept AS (SELECT lab.identifier, lab.label FROM lab JOIN sizes USING (label) WHERE sizes.size < {T_CAP}),
+rec_ent AS (SELECT DISTINCT links.record_id, kept.label FROM links JOIN kept USING (identifier))
+SELECT r.verdict,
+       CASE WHEN a.label IS NOT NULL AND a.label = b.label THEN 'same' ELSE 'different' END AS predicted,
+       count(*) AS reviews
+FROM match_reviews r LEFT JOIN rec_ent a ON a.record_id = r.record_a LEFT JOIN rec_ent b ON b.record_id = r.record_b
+WHERE r.verdict IS NOT NULL GROUP BY ALL
+"""
+
+_PRESENT_REF = "'ref:' || person_ref"
+
+RESOLVE_ACROSS_SOURCES_SQL = f"""
+WITH RECURSIVE {_components(f'''
+    SELECT 'A:' || record_id AS record_id, identifier FROM ({LINKS_SQL})
+    UNION SELECT 'R:' || record_id, national_id FROM residents WHERE {_present('national_id')}
+    UNION SELECT 'R:' || record_id, doc_number FROM residents WHERE {_present('doc_number')}
+    UNION SELECT 'R:' || record_id, {_PRESENT_REF} FROM residents WHERE person_ref IS NOT NULL
+    UNION SELECT 'C:' || record_id, doc_number FROM crossings WHERE {_present('doc_number')}
+    UNION SELECT 'C:' || record_id, {_PRESENT_REF} FROM crossings WHERE person_ref IS NOT NULL''')},
+names AS (SELECT lab.label, min(links.record_id) AS entity_id FROM links JOIN lab USING (identifier) GROUP BY lab.label)
+SELECT names.entity_id, lab.identifier
+FROM lab JOIN sizes USING (label) JOIN names USING (label)
+WHERE sizes.size < {T_CAP} AND NOT starts_with(lab.identifier, 'ref:')
+"""
+
+INCREMENTAL_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_APP_COMPONENTS}
+SELECT lab.identifier, lab.label AS component_id, sizes.size FROM lab JOIN sizes USING (label)
+"""

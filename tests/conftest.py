@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,13 +45,3 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(table_dir, sql):
-    """Run ``sql`` in DuckDB with every table of ``table_dir`` as a view."""
-    con = duckdb.connect()
-    for name in os.listdir(table_dir):
-        if name.endswith(".parquet"):
-            path = os.path.join(table_dir, name)
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()

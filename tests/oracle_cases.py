@@ -1,4 +1,8 @@
-"""Pairs of (query, DuckDB statement) compared by the oracle tests."""
+"""Pairs of (query, DuckDB statement) compared by the oracle tests, and the DuckDB runner."""
+
+import os
+
+import duckdb
 
 from idweave.plans import expected_sql as X
 from idweave.plans import queries as q
@@ -56,6 +60,12 @@ CASES = {
     "validate_applications": (q.validate_applications, X.VALIDATE_APPLICATIONS_SQL),
     "late_arrivals": (q.late_arrivals, X.LATE_ARRIVALS_SQL),
     "screen_records": (q.screen_records, X.SCREEN_RECORDS_SQL),
+    "entity_profile": (q.entity_profile, X.ENTITY_PROFILE_SQL),
+    "crossings_per_entity": (q.crossings_per_entity, X.CROSSINGS_PER_ENTITY_SQL),
+    "residents_without_applications": (q.residents_without_applications, X.RESIDENTS_WITHOUT_APPLICATIONS_SQL),
+    "review_agreement": (q.review_agreement, X.REVIEW_AGREEMENT_SQL),
+    "resolve_across_sources": (q.resolve_across_sources, X.RESOLVE_ACROSS_SOURCES_SQL),
+    "incremental_components": (q.incremental_components, X.INCREMENTAL_COMPONENTS_SQL),
 }
 
 
@@ -69,3 +79,13 @@ def as_bag(rows):
     from collections import Counter
 
     return Counter(tuple(normalise(v) for v in row) for row in rows)
+
+
+def duck(table_dir, sql):
+    """Run ``sql`` in DuckDB with every table of ``table_dir`` as a view."""
+    con = duckdb.connect()
+    for name in os.listdir(table_dir):
+        if name.endswith(".parquet"):
+            path = os.path.join(table_dir, name)
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()

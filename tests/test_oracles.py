@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duck
-from oracle_cases import CASES, as_bag
+from oracle_cases import CASES, as_bag, duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
