@@ -516,7 +516,7 @@ def approx_hub_identifiers(spark: SparkSession, table_dir: str, min_share: float
     return heavy_identifiers(_links(spark, table_dir), min_share)
 
 
-def approx_entity_count(spark: SparkSession, table_dir: str, cap: int = CAP, rounds: int = 2) -> DataFrame:
+def approx_entity_count(spark: SparkSession, table_dir: str, cap: int = CAP, rounds: int = 3) -> DataFrame:
     """Estimated components, kept entities and mean entity size from a partial clustering."""
     from idweave.operators.approx import partial_entity_counts
 
