@@ -186,6 +186,8 @@ def link_components(
     from short, deterministic lineage.
     """
     shared = dictionary is not None
+    # The links are read twice (dictionary, encoding): keep them for the second pass.
+    links = links.persist()
     if not shared:
         dictionary = build_dictionary(links, dense=False)
     coded = encode_links(links, dictionary, group_col).persist()
@@ -194,6 +196,7 @@ def link_components(
         # A shared dictionary may hold identifiers these links never use.
         vertices = dictionary.join(coded.select("code"), "code", "left_semi")
     parents, rounds = star_components(star_edges(coded, group_col), max_rounds)
+    links.unpersist()
     roots = vertices.join(
         parents.select(F.col("src").alias("code"), F.col("dst").alias("root")), "code", "left"
     ).select("identifier", "code", F.coalesce("root", "code").alias("root"))
