@@ -485,17 +485,24 @@ def resolve_across_sources(spark: SparkSession, table_dir: str, cap: int = CAP)
 
 def incremental_components(spark: SparkSession, table_dir: str,
                            split=dt.datetime(2026, 7, 1)) -> DataFrame:
-    """Components of rows loaded before ``split``, updated with the later rows' links."""
+    """Components of rows loaded before ``split``, updated with the later rows' links.
+
+    The state (identifier and record memberships) is stored after the first
+    part and read back before the update, as a later run would.
+    """
     apps = _apps(spark, table_dir)
     old_links = R.explode_links(apps.where(F.col("loaded_at") < F.lit(split)))
     new_links = R.explode_links(apps.where(~(F.col("loaded_at") < F.lit(split))))
-    old = C.identifier_components(C.link_components(old_links)).select("identifier", "component_id")
+    members, records = C.initial_state(old_links)
     state_dir = new_run_dir(spark, "incremental_components")
-    old.write.mode("overwrite").parquet(f"{state_dir}/state-0")
-    state = spark.read.parquet(f"{state_dir}/state-0")
-    updated = C.update_components(state, new_links)
-    updated.write.mode("overwrite").parquet(f"{state_dir}/state-1")
-    return C.component_sizes(spark.read.parquet(f"{state_dir}/state-1"))
+    members.write.mode("overwrite").parquet(f"{state_dir}/members-0")
+    records.write.mode("overwrite").parquet(f"{state_dir}/records-0")
+    members, records = C.fold_links(
+        spark.read.parquet(f"{state_dir}/members-0"), spark.read.parquet(f"{state_dir}/records-0"), new_links
+    )
+    members.write.mode("overwrite").parquet(f"{state_dir}/members-1")
+    records.write.mode("overwrite").parquet(f"{state_dir}/records-1")
+    return C.component_sizes(spark.read.parquet(f"{state_dir}/members-1"))
 
 
 # ------------------------------------------------------------ estimates and learning

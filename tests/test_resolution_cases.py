@@ -198,3 +198,14 @@ def test_hub_identifiers_counts_offices_and_load_span(spark):
     assert [(r["identifier"], r["records"], r["offices"], r["first_loaded"], r["last_loaded"]) for r in hubs] == [
         ("HUB", 2, 2, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 5))
     ]
+
+
+def test_fold_links_keeps_a_record_whole_across_batches(spark):
+    old = links_df(spark, "1:a; 2:c d")
+    batch = links_df(spark, "1:b; 3:x; 4:d y")
+    members, records = C.initial_state(old)
+    members, records = C.fold_links(members, records, batch)
+    got = {r["identifier"]: r["component_id"] for r in members.collect()}
+    assert got == {"a": "a", "b": "a", "c": "c", "d": "c", "y": "c", "x": "x"}
+    recs = {r["record_id"]: r["component_id"] for r in records.collect()}
+    assert recs == {"1": "a", "2": "c", "3": "x", "4": "c"}
