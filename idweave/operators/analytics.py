@@ -56,10 +56,12 @@ def crossings_per_entity(mapping: DataFrame, crossings: DataFrame) -> DataFrame:
 
 def residents_without_applications(residents: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Residents whose present national id is no present identifier value of any application row."""
+    # Distinct first: a placeholder value repeated on many rows is shipped
+    # once (combined map side), so the anti-join has no hot key.
     values = reduce(
         DataFrame.unionByName,
         [rows.select(F.col(c).alias("national_id")).where(is_present(F.col(c))) for c in columns],
-    )
+    ).distinct()
     people = residents.dropDuplicates(["record_id"]).where(is_present(F.col("national_id")))
     return people.join(values, "national_id", "left_anti").select("record_id", "person_ref", "national_id")
 

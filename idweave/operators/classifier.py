@@ -35,7 +35,11 @@ def _both(a, b):
 
 def pair_features(reviews: DataFrame, rows: DataFrame) -> DataFrame:
     """Reviews with symmetric comparison features of their two records."""
-    current = latest_versions(rows).select("record_id", *_COLUMNS)
+    reviewed = reviews.select(F.col("record_a").alias("record_id")).unionByName(
+        reviews.select(F.col("record_b").alias("record_id"))
+    ).distinct()
+    # Only the reviewed applications are versioned, not the whole table.
+    current = latest_versions(rows.join(reviewed, "record_id", "left_semi")).select("record_id", *_COLUMNS)
     a = current.select(*[F.col(c).alias(f"a_{c}") for c in ["record_id", *_COLUMNS]])
     b = current.select(*[F.col(c).alias(f"b_{c}") for c in ["record_id", *_COLUMNS]])
     joined = reviews.join(a, reviews["record_a"] == a["a_record_id"], "left").join(

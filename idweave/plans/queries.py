@@ -10,6 +10,7 @@ Parameters default to the values the daily run uses.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from idweave.sources import scans
 from idweave.sources import snapshots as S
 from idweave.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CAP = 1000
 RUN_DATE = dt.date(2027, 1, 8)
 
@@ -258,6 +261,7 @@ def label_propagation_components(spark: SparkSession, table_dir: str, cap: int =
     records = R.cap_record_size(P.numbered_lines(lines), cap)
     links = records.where("kept").select("line_no", F.explode("identifiers").alias("identifier"))
     comp = C.link_components(links, "line_no", max_rounds)
+    log.info("label propagation reached its fixed point after %d rounds", comp.rounds)
     return comp.identifier_roots().join(comp.root_names(), "root").select(
         "identifier", F.col("component_id").alias("label")
     )
@@ -372,8 +376,10 @@ def publish_mapping(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def date_range_scan(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Application rows read by the 46 acceptance-date ranges."""
-    return scans.date_range_scan(_apps(spark, table_dir))
+    """Application rows read by the 46 acceptance-date ranges; logs the rows no range covers."""
+    apps = _apps(spark, table_dir)
+    log.info("%d application rows lie outside every acceptance-date range", scans.uncovered_count(apps))
+    return scans.date_range_scan(apps)
 
 
 def catch_all_scan(spark: SparkSession, table_dir: str) -> DataFrame:
