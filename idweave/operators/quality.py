@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from idweave.functions.presence import is_present
 from idweave.functions.strings import (
     concat_keep_nulls,
-    contains_or_false,
     default_string,
     epoch_millis_utc,
     fixed_width_number,
-    greater_nulls_low,
     pad_left,
     replace_all,
     substring0,
@@ -83,10 +81,14 @@ def late_arrivals(rows: DataFrame, lag_days: int = 30) -> DataFrame:
 
 
 def screen_records(rows: DataFrame, word: str, bound: str) -> DataFrame:
-    """Rows whose remarks contain ``word`` and whose record_id ranks above ``bound``."""
-    return rows.where(
-        contains_or_false("remarks", word) & greater_nulls_low("record_id", F.lit(bound))
-    ).select("record_id", "remarks")
+    """Rows whose remarks contain ``word`` and whose record_id ranks above ``bound``.
+
+    A null remarks never contains the word and a null id ranks below every
+    bound, so inside a filter the plain comparisons say the same and reach
+    the Parquet reader as pushed filters. A null bound ranks below every id.
+    """
+    above = F.col("record_id").isNotNull() if bound is None else F.col("record_id") > F.lit(bound)
+    return rows.where(F.col("remarks").contains(F.lit(word)) & above).select("record_id", "remarks")
 
 
 def mint_time_ids(rows: DataFrame, node: int, ts_col: str = "loaded_at") -> DataFrame:

@@ -73,14 +73,20 @@ def uncovered_count(rows: DataFrame, column: str = "accepted_on",
                     ranges: list[DateRange] | None = None) -> int:
     """Number of rows that no range covers; reads only the date column."""
     ranges = extraction_ranges() if ranges is None else ranges
-    return rows.where(~covered(column, ranges)).count()
+    return rows.where(uncovered(column, ranges)).count()
+
+
+def uncovered(column: str, ranges: list[tuple]) -> Column:
+    """Null, before the first range or at/after the end of the last; pushed down as written."""
+    c = F.col(column)
+    return c.isNull() | (c < F.lit(ranges[0][0])) | (c >= F.lit(ranges[-1][1]))
 
 
 def catch_all_scan(rows: DataFrame, column: str = "accepted_on",
                    ranges: list[DateRange] | None = None) -> DataFrame:
     """Rows that no range covers: null dates and dates outside the span."""
     ranges = extraction_ranges() if ranges is None else ranges
-    return rows.where(~covered(column, ranges))
+    return rows.where(uncovered(column, ranges))
 
 
 def id_ranges(rows: DataFrame, column: str, pieces: int) -> list[tuple[int, int]]:
