@@ -49,11 +49,11 @@ def _fail_unless(ok, message, value):
     return F.when(ok, value).otherwise(F.raise_error(F.concat(F.lit(message), F.col("value"))))
 
 
-def parse_anchor_lines(lines: DataFrame) -> DataFrame:
-    """Anchor lines to (identifier, anchor_id), one row per non-blank line.
+def parse_pair_lines(lines: DataFrame) -> DataFrame:
+    """Two-field lines (anchor or dictionary layout) to (identifier, anchor_id).
 
-    The line splits at its first space; a non-blank line without a space or
-    with an empty part makes the job fail.
+    One row per non-blank line. The line splits at its first space; a
+    non-blank line without a space or with an empty part makes the job fail.
     """
     line = F.col("value")
     cut = F.instr(line, " ")
@@ -61,14 +61,30 @@ def parse_anchor_lines(lines: DataFrame) -> DataFrame:
     anchor = F.substring(line, cut + 1, 1 << 30)
     ok = (cut > 1) & (F.length(anchor) > 0)
     return lines.where(~_is_blank(line)).select(
-        _fail_unless(ok, "malformed anchor line: ", identifier).alias("identifier"),
-        _fail_unless(ok, "malformed anchor line: ", anchor).alias("anchor_id"),
+        _fail_unless(ok, "malformed pair line: ", identifier).alias("identifier"),
+        _fail_unless(ok, "malformed pair line: ", anchor).alias("anchor_id"),
     )
 
 
 def load_anchor_lines(lines: DataFrame) -> DataFrame:
     """One row per identifier with its least anchor in binary string order."""
-    return parse_anchor_lines(lines).groupBy("identifier").agg(F.min("anchor_id").alias("anchor_id"))
+    return parse_pair_lines(lines).groupBy("identifier").agg(F.min("anchor_id").alias("anchor_id"))
+
+
+def load_dictionary_lines(lines: DataFrame) -> DataFrame:
+    """Dictionary lines 'identifier code' to (identifier, code).
+
+    The line splits at its first space; a non-blank line without a space or
+    whose code is not a whole number makes the job fail.
+    """
+    parsed = parse_pair_lines(lines).select("identifier", F.col("anchor_id").alias("text"))
+    code = F.col("text").try_cast("bigint")
+    return parsed.select(
+        "identifier",
+        F.when(code.isNotNull(), code)
+        .otherwise(F.raise_error(F.concat(F.lit("malformed dictionary code: "), F.col("text"))))
+        .alias("code"),
+    )
 
 
 def flatten_entity_lines(lines: DataFrame) -> DataFrame:

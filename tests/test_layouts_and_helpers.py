@@ -77,10 +77,21 @@ def test_entity_line_without_colon_fails(spark):
 def test_anchor_lines_take_least_and_fail_without_space(spark):
     got = sorted(map(tuple, L.load_anchor_lines(lines(spark, ["a 9", "a 10", "", "b x y"])).collect()))
     assert got == [("a", "10"), ("b", "x y")]
-    with pytest.raises(Exception, match="anchor"):
+    with pytest.raises(Exception, match="malformed pair line"):
         L.load_anchor_lines(lines(spark, ["a 1", "lonely"])).collect()
 
 
+def test_dictionary_lines_round_trip(spark):
+    from idweave.operators.dictionary import dictionary_lines
+
+    ids = spark.createDataFrame([(v,) for v in ["b", "a", "c:d"]], "identifier string")
+    d = build_dictionary(ids)
+    back = L.load_dictionary_lines(dictionary_lines(d))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, d.collect()))
+    with pytest.raises(Exception, match="dictionary code"):
+        L.load_dictionary_lines(lines(spark, ["a 1", "b x"])).collect()
+
+
 def test_exports_set_aside_values_that_cannot_be_written(spark):
     mapping = spark.createDataFrame(
         [("1", "a"), ("1", "b"), ("2", "E0000000001 "), ("2", "c"), ("x:y", "d")],
