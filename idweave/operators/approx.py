@@ -64,9 +64,9 @@ def partial_entity_counts(links: DataFrame, cap: int, rounds: int = 2) -> DataFr
     least member. Each vertex is placed under its least known neighbour (or
     itself); the resulting pieces stand in for components.
     """
-    from idweave.operators.dictionary import build_dictionary, encode_links
+    from idweave.operators.dictionary import encode_links, number_values
 
-    dictionary = build_dictionary(links, dense=False)
+    dictionary = number_values(links)
     coded = encode_links(links, dictionary)
     edges = C.star_edges(coded)
     for _ in range(rounds):

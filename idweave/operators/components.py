@@ -6,7 +6,9 @@ record's least identifier, k - 1 edges for k identifiers rather than k^2.
 
 The loop is the alternating large-star / small-star algorithm of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014), written as
-DataFrame aggregates and joins on long vertex codes:
+DataFrame aggregates and joins on long vertex codes (identifiers are numbered
+once and the numbering is checkpointed; a component is named after its least
+identifier at the end):
 
 * large star: every vertex u links each larger neighbour to m(u), the least
   of u and its neighbours;
@@ -35,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from idweave.operators.dictionary import build_dictionary, encode_links
+from idweave.operators.dictionary import encode_links, number_values
 
 log = logging.getLogger(__name__)
 
@@ -167,10 +169,12 @@ class Components:
         return self.group_roots().groupBy("root").agg(F.count(F.lit(1)).alias("records"))
 
     def root_names(self) -> DataFrame:
-        """root, component_id: the least identifier names the component."""
-        return self.dictionary.select(
-            F.col("code").alias("root"), F.col("identifier").alias("component_id")
-        )
+        """root, component_id: the least identifier names the component.
+
+        Codes need not follow identifier order, so the name is a partial
+        aggregate per component rather than a lookup of the root's code.
+        """
+        return self.roots.groupBy("root").agg(F.min("identifier").alias("component_id"))
 
 
 def link_components(
@@ -189,7 +193,7 @@ def link_components(
     # The links are read twice (dictionary, encoding): keep them for the second pass.
     links = links.persist()
     if not shared:
-        dictionary = build_dictionary(links, dense=False)
+        dictionary = number_values(links)
     coded = encode_links(links, dictionary, group_col).persist()
     vertices = dictionary
     if shared:

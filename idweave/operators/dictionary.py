@@ -60,6 +60,18 @@ def build_dictionary(identifiers: DataFrame, col: str = "identifier", dense: boo
     return rank_codes(distinct, "identifier", dense=dense)
 
 
+def number_values(identifiers: DataFrame, col: str = "identifier") -> DataFrame:
+    """Distinct values of ``col`` with unique 64-bit codes in no particular order.
+
+    Enough for clustering, which names a component by its least identifier
+    afterwards; it avoids the sampling pass and range shuffle of an ordered
+    dictionary. The codes depend on task layout, so the result is
+    checkpointed and must be reused for encoding and decoding.
+    """
+    distinct = identifiers.select(F.col(col).alias("identifier")).distinct()
+    return distinct.select("identifier", F.monotonically_increasing_id().alias("code")).checkpoint()
+
+
 def encode_links(links: DataFrame, dictionary: DataFrame, group_col: str = "record_id") -> DataFrame:
     """Replace each link's identifier by its code: (group_col, code)."""
     return links.join(dictionary, "identifier").select(group_col, "code")
