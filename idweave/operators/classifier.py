@@ -11,10 +11,8 @@ only; the model is a handful of coefficients and scoring is a projection.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,22 +70,21 @@ FEATURES = [
 def train_and_score(reviews: DataFrame, rows: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Train on labelled reviews with review_id % holdout_mod != 0; score every review.
 
-    Returns review_id, probability (of 'same') and predicted.
+    Returns review_id, probability (of 'same') and predicted. The fitted
+    model is a handful of coefficients, so scoring is the logistic function
+    of a linear column expression, evaluated in Spark's generated code.
     """
     featured = pair_features(reviews, rows).checkpoint()
     train = featured.where(
         F.col("verdict").isNotNull() & (F.col("review_id") % F.lit(holdout_mod) != 0)
     ).withColumn("label", (F.col("verdict") == F.lit("same")).cast("double"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=0.001),
-        ]
-    )
-    model = pipeline.fit(train)
-    scored = model.transform(featured)
-    probability = vector_to_array("probability")[1]
-    return scored.select(
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
+    model = LogisticRegression(maxIter=100, regParam=0.001).fit(assembled)
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray()):
+        margin = margin + F.col(name) * F.lit(float(weight))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return featured.select(
         "review_id",
         probability.alias("probability"),
         F.when(probability >= 0.5, "same").otherwise("different").alias("predicted"),
