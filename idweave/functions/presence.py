@@ -46,11 +46,6 @@ def is_present(value: Column) -> Column:
     )
 
 
-def is_missing(value: Column) -> Column:
-    """Negation of :func:`is_present`; a null value is missing."""
-    return ~is_present(value)
-
-
 def holds_unwritable(value: Column) -> Column:
     """True when a value cannot be written to a space-separated text line."""
     return F.coalesce(value.rlike(UNWRITABLE_PATTERN), F.lit(False))

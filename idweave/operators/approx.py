@@ -70,7 +70,7 @@ def partial_entity_counts(links: DataFrame, cap: int, rounds: int = 2) -> DataFr
     coded = encode_links(links, dictionary)
     edges = C.star_edges(coded)
     for _ in range(rounds):
-        edges, _, _ = C._round(edges)
+        edges, _, _ = C.star_round(edges)
         edges = edges.checkpoint()
     parent = edges.groupBy("src").agg(F.min("dst").alias("piece"))
     vertices = dictionary.select("code").join(parent, dictionary["code"] == parent["src"], "left").select(

@@ -57,7 +57,7 @@ def star_edges(coded_links: DataFrame, group_col: str = "record_id") -> DataFram
     )
 
 
-def _round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+def star_round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     """One large-star then small-star step on oriented edges (src > dst).
 
     The least neighbour of a vertex is always one of its smaller neighbours,
@@ -119,7 +119,7 @@ def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
     current = edges
     rounds = 0
     while True:
-        nxt, out_degree, chained = _round(current)
+        nxt, out_degree, chained = star_round(current)
         nxt = nxt.checkpoint()
         max_smaller = _metric(out_degree, "max_smaller")
         chains = _metric(chained, "chained")

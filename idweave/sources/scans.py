@@ -46,11 +46,6 @@ def range_predicates(column: str, ranges: list[tuple]) -> list[str]:
     return [f"{column} >= '{lo}' AND {column} < '{hi}'" for lo, hi in ranges]
 
 
-def covered(column: str, ranges: list[tuple]) -> Column:
-    """True when the value lies in one of the (contiguous) ranges."""
-    return F.coalesce(in_range(column, ranges[0][0], ranges[-1][1]), F.lit(False))
-
-
 def split_scan(rows: DataFrame, column: str, ranges: list[tuple]) -> DataFrame:
     """Union of one filtered read per range: each row in a range is read exactly once."""
     pieces = [rows.where(in_range(column, lo, hi)) for lo, hi in ranges]

@@ -125,6 +125,15 @@ def test_dictionary_is_dense_ordered_and_decodes(spark):
         decode_codes(spark.createDataFrame([(99,)], "code long"), d).collect()
 
 
+def test_encoded_records_keep_identical_records_apart(spark):
+    from idweave.operators.dictionary import encode_links, encoded_records
+
+    links = spark.createDataFrame([("1", "b"), ("1", "a"), ("2", "a"), ("2", "b"), ("3", "c")], "record_id string, identifier string")
+    d = build_dictionary(links)
+    got = sorted((r["record_id"], tuple(r["codes"])) for r in encoded_records(encode_links(links, d)).collect())
+    assert got == [("1", (0, 1)), ("2", (0, 1)), ("3", (2,))]
+
+
 def test_snapshot_guard_and_same_day_rerun(spark):
     store = new_run_dir(spark, "snapshots") + "/store"
     old = spark.createDataFrame(
@@ -181,6 +190,7 @@ def test_string_helpers(spark):
         STR.substring0("n", 0, 2).alias("null_sub"),
         STR.pad_left("s", 3, "0").alias("no_truncate"),
         STR.pad_left(F.lit("7"), 3, "").alias("space_pad"),
+        STR.pad_right(F.lit("7"), 3, "x").alias("right_pad"),
         STR.fixed_width_number(F.lit(42), 5).alias("fixed"),
         STR.concat_keep_nulls(["s", "n", "s"], "|").alias("joined"),
         STR.default_string("w", "x").alias("kept"),
@@ -189,7 +199,7 @@ def test_string_helpers(spark):
         STR.replace_all("s", "[ace]", "").alias("replaced"),
     ).first()
     assert r.asDict() == {
-        "sub": "bc", "tail": "ef", "null_sub": "", "no_truncate": "abcdef", "space_pad": "  7",
+        "sub": "bc", "tail": "ef", "null_sub": "", "no_truncate": "abcdef", "space_pad": "  7", "right_pad": "7xx",
         "fixed": "00042", "joined": "abcdef||abcdef", "kept": " null ", "defaulted": "x",
         "contains_null": False, "replaced": "bdf",
     }
