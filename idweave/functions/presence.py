@@ -20,19 +20,20 @@ NON_WHITESPACE_PATTERN = r"\P{javaWhitespace}"
 # The same class spelled for engines without Java classes (RE2, used by DuckDB):
 # tab..CR, U+001C..U+001F, space, U+1680, U+2000..U+2006, U+2008..U+200A,
 # U+2028, U+2029, U+205F and U+3000.
-JAVA_WHITESPACE_CLASS_RE2 = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
-    r"\x{2028}\x{2029}\x{205F}\x{3000}]"
+_RE2_WHITESPACE = (
+    r"\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
+    r"\x{2028}\x{2029}\x{205F}\x{3000}"
 )
+JAVA_WHITESPACE_CLASS_RE2 = f"[{_RE2_WHITESPACE}]"
+NON_WHITESPACE_CLASS_RE2 = f"[^{_RE2_WHITESPACE}]"
 
 # Characters that split a line into tokens in the old text layouts:
 # space, tab, LF, CR and FF.
-TOKEN_SEPARATORS = " \t\n\r\f"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
 # Characters an exported value may not hold, because the line would not read
 # back as written: the token separators and the ideographic space U+3000.
-UNWRITABLE_PATTERN = "[ \t\n\r\f　]"
+UNWRITABLE_PATTERN = "[ \t\n\r\f\u3000]"
 
 
 def is_present(value: Column) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.presence import is_present
+from idweave.functions.presence import NON_WHITESPACE_CLASS_RE2, is_present
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,7 @@ def hub_identifiers(links: DataFrame, rows: DataFrame, min_records: int) -> Data
 
 
 # DuckDB statement of the links, for tests: the same rules over ``applications``.
-LINKS_SQL = r"""
+LINKS_SQL = f"""
 SELECT DISTINCT record_id, identifier
 FROM (
     SELECT record_id,
@@ -186,7 +186,7 @@ FROM (
     FROM applications
 )
 WHERE identifier IS NOT NULL
-  AND regexp_matches(identifier, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
+  AND regexp_matches(identifier, '{NON_WHITESPACE_CLASS_RE2}')
   AND lower(identifier) <> 'null'
 """
 

@@ -7,17 +7,14 @@ identifier's label to the least label among its neighbours until nothing
 changes. DuckDB compares strings by bytes, as Spark does.
 """
 
+from idweave.functions.presence import NON_WHITESPACE_CLASS_RE2
 from idweave.operators.records import LINKS_SQL
 
 T_CAP = 1000
 RUN_DATE = "2027-01-08"
 
-# Java whitespace (tab..CR, U+001C..U+001F, Unicode space and line separators
-# except the non-breaking ones) as an RE2 class, and the presence test.
-_NON_WS = (
-    r"[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
-    r"\x{2028}\x{2029}\x{205F}\x{3000}]"
-)
+# Java whitespace as an RE2 class, negated: a present value holds one character outside it.
+_NON_WS = NON_WHITESPACE_CLASS_RE2
 
 
 def _present(col: str) -> str:
