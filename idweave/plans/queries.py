@@ -288,7 +288,8 @@ def adopt_history_id(spark: SparkSession, table_dir: str, run_date=RUN_DATE, cap
 
 
 def _merged(spark, d, run_date, cap, out_dir=None):
-    new = P.resolve_batch(_apps(spark, d), cap).mapping
+    # The merge reads the new mapping twice (owner lookup and relabelling).
+    new = P.resolve_batch(_apps(spark, d), cap).mapping.checkpoint()
     history = _history(spark, d, run_date).checkpoint()
     return P.merge_incremental_job(new, history, out_dir), history
 

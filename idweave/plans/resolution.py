@@ -226,7 +226,8 @@ def resolve_entities_job(
     store = S.read_store(spark, store_path)
     history = S.restore_latest_snapshot(store, run_date).select("entity_id", "identifier").checkpoint()
     batch = resolve_batch(rows, cap)
-    merged = H.merge_incremental(batch.mapping, history)
+    # The merge reads the new mapping twice (owner lookup and relabelling).
+    merged = H.merge_incremental(batch.mapping.checkpoint(), history)
     saved = S.save_guarded_snapshot(merged, history, store_path, run_date)
     log.info("saved %d rows as the %s snapshot", saved, run_date)
     snapshot = S.read_store(spark, store_path).where(
