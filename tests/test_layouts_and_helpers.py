@@ -223,3 +223,13 @@ def test_time_keys(spark):
     key = df.select(STR.time_key(STR.epoch_millis_utc("t"), F.lit(3), 0xA1B2C3D4E5F6)).first()[0]
     m = 1614834367890
     assert key == f"{m & 0xFFFFFFFF:08x}-{(m >> 32) & 0xFFFF:04x}-{0x1000 + ((m >> 48) & 0xFFF):04x}-0003-a1b2c3d4e5f6"
+
+
+def test_publish_writes_nothing_when_a_line_is_malformed(spark):
+    target = new_run_dir(spark, "publish") + "/mapping"
+    with pytest.raises(Exception, match="colon"):
+        P.publish_mapping_job(lines(spark, ["e:a b", "broken line"]), target)
+    assert not os.path.exists(target.removeprefix("file:"))
+    published = P.publish_mapping_job(lines(spark, ["e:a b", "e:b", "f:c"]), target)
+    assert sorted(map(tuple, published.collect())) == [("e", "a"), ("e", "b"), ("f", "c")]
+    assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("e", "a"), ("e", "b"), ("f", "c")]
