@@ -233,3 +233,23 @@ def test_publish_writes_nothing_when_a_line_is_malformed(spark):
     published = P.publish_mapping_job(lines(spark, ["e:a b", "e:b", "f:c"]), target)
     assert sorted(map(tuple, published.collect())) == [("e", "a"), ("e", "b"), ("f", "c")]
     assert sorted(map(tuple, spark.read.parquet(target).collect())) == [("e", "a"), ("e", "b"), ("f", "c")]
+
+
+def test_daily_run_replaces_a_partial_snapshot_and_reruns_identically(spark, sf001):
+    from idweave.sources.tables import read_table
+
+    store = new_run_dir(spark, "daily") + "/snapshots"
+    snaps = read_table(spark, sf001, "entity_snapshots")
+    S.copy_into_store(snaps, store)
+    apps = read_table(spark, sf001, "applications")
+    run_date = dt.date(2027, 1, 8)
+    partial = {tuple(r) for r in snaps.where(F.col("snapshot_date") == run_date).select("entity_id", "identifier").collect()}
+    first = {tuple(r) for r in P.resolve_entities_job(apps, store, run_date).select("entity_id", "identifier").collect()}
+    second = {tuple(r) for r in P.resolve_entities_job(apps, store, run_date).select("entity_id", "identifier").collect()}
+    assert first == second and first
+    stored = {tuple(r) for r in S.read_store(spark, store).where(F.col("snapshot_date") == run_date)
+              .select("entity_id", "identifier").collect()}
+    assert stored == first
+    assert partial and not ((partial - first) & stored)
+    earlier = S.read_store(spark, store).where(F.col("snapshot_date") < run_date).count()
+    assert earlier == snaps.where(F.col("snapshot_date") < run_date).count()
