@@ -9,9 +9,11 @@ share a band are candidates, an estimate from all registers (corrected for
 chance agreement) sorts out most, and the rest are compared on their full sets.
 
 Equal sets are one class from the start, so copies cost one row each. Within a
-band, every class is first compared with one of them only. The components found
-so far then show which pairs are still open: those of one band in different
-components. No pairs are made inside a group that already hangs together.
+band, every class is first compared with one of them only, the one that shares
+most bands with others. The components found so far then show which classes are
+still open: those that share a band with another component. Similar sets also
+share one of their rarest shingles, so open classes are only compared if they do.
+No pairs are made inside a group that already hangs together.
 
 Classes are named by 64-bit hashes of their sets. Among ten billion different
 sets, about three pairs would share a name by chance.
@@ -35,8 +37,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 #: Two unrelated minima have equally many leading zeros about one time in three.
 CHANCE = 1 / 3 / 2**MANTISSA
-#: The estimate may be this far below the limit: six standard deviations.
-MARGIN = 6 * 0.05
+#: The estimate may be so many standard deviations below the limit.
+MARGIN = 6
 _U = np.uint64
 
 
@@ -119,28 +121,78 @@ def agreement(a: Column, b: Column) -> Column:
     return (same / REGISTERS - CHANCE) / (1 - CHANCE)
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, limit: int) -> DataFrame:
-    """The pairs (src, dst) of classes that are similar enough, checked on full sets."""
-    one = sketches.select("set_key", "bands", "doc_id")
+def _sets_of(classes: DataFrame, one: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the given classes (set_key), each from one document."""
+    wanted = saved(one.join(classes, "set_key", "left_semi").select("doc_id"), "near-wanted")
+    return saved(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["set_key"]), "near-sets")
+
+
+def _likely(pairs: DataFrame, one: DataFrame, limit: int) -> DataFrame:
+    """The pairs (src, dst) of classes whose sketches may belong to similar sets."""
     side = lambda name: one.select(F.col("set_key").alias(name), F.col("bands").alias(f"{name}_bands"))
-    likely = saved(
+    share = limit / 100
+    least = share - MARGIN * (share * (1 - share) / REGISTERS) ** 0.5
+    return saved(
         pairs.join(side("src"), "src").join(side("dst"), "dst")
-        .where(agreement(F.col("src_bands"), F.col("dst_bands")) >= limit / 100 - MARGIN)
+        .where(agreement(F.col("src_bands"), F.col("dst_bands")) >= least)
         .select("src", "dst"),
         "near-likely",
     )
-    ends = likely.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
-    wanted = saved(one.join(ends, "set_key", "left_semi").select("doc_id"), "near-wanted")
-    sets = saved(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["set_key"]), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, limit: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     side = lambda name: sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("src_set", "dst_set"))
     total = F.size("src_set") + F.size("dst_set") - common
     return saved(
-        likely.join(side("src"), "src").join(side("dst"), "dst").where(100 * common >= limit * total).select("src", "dst"),
+        pairs.join(side("src"), "src").join(side("dst"), "dst").where(100 * common >= limit * total).select("src", "dst"),
         "near-links",
     )
 
 
+def _open_pairs(sets: DataFrame, roots: DataFrame, limit: int) -> DataFrame:
+    """Pairs (src, dst) of different components that may be similar, of the classes in ``roots``.
+
+    Put the shingles of each set in order, rarest first. Sets of n and m shingles
+    that are similar have at least c in common, so the first common one is among
+    the first n - c + 1 of the one and m - c + 1 of the other.
+    """
+    needed = lambda n, m: F.ceil((n + m) * limit / (100 + limit) - 1e-9)
+    each = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = saved(
+        each.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("n").alias("least")).where("sets > 1"), "near-common"
+    )
+    ordered = each.join(common, "shingle").groupBy("set_key", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "shingle", "least"))).alias("shared")
+    )
+    # Those that no other set has come first of all.
+    place = (F.col("n") - F.size("shared") + F.col("pos")).alias("place")
+    partner = F.greatest(F.col("col.least"), F.ceil(F.col("n") * limit / 100 - 1e-9))
+    first = (
+        ordered.select("set_key", "n", "shared", F.posexplode("shared"))
+        .select("set_key", "n", "col.shingle", place, partner.alias("partner"))
+        .where(F.col("place") <= F.col("n") - needed(F.col("n"), F.col("partner")))
+        .drop("partner")
+    )
+    first = saved(first.join(roots, "set_key"), "near-first")
+    homes = saved(
+        first.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("home"), F.count("*").alias("roots"))
+        .where("roots > 1").drop("roots"),
+        "near-homes",
+    )
+    side = lambda df, name: df.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("set_key", "root", "n", "place")))
+    strays = first.join(homes, "shingle").where("root != home")
+    enough = needed(F.col("a_n"), F.col("b_n"))
+    return (
+        side(strays, "a").join(side(first, "b"), "shingle")
+        .where((F.col("a_root") != F.col("b_root")) & (F.col("a_place") <= F.col("a_n") - enough) & (F.col("b_place") <= F.col("b_n") - enough))
+        .select(F.greatest("a_set_key", "b_set_key").alias("src"), F.least("a_set_key", "b_set_key").alias("dst"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, limit: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -158,29 +210,34 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, limit: int = 80) -> Da
     bands = some.select("set_key", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("band"), "set_key")
     # Only bands that different sets share are of use.
     met = saved(
-        bands.groupBy("band").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last")).where("first < last").select("band", "first"),
+        bands.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"), F.count("*").alias("met"))
+        .where("a < b").select("band", "met"),
         "near-bands",
     )
     members = saved(bands.join(met, "band").distinct(), "near-members")
-    firsts = members.where("set_key > first").select(F.col("set_key").alias("src"), F.col("first").alias("dst")).distinct()
-    classes = members.select("set_key").distinct()
+    degrees = saved(members.groupBy("set_key").agg(F.sum("met").alias("degree")), "near-degrees")
+    centres = saved(
+        members.join(degrees, "set_key").groupBy("band").agg(F.max(F.struct("degree", "set_key"))["set_key"].alias("centre")),
+        "near-centres",
+    )
+    members = members.join(centres, "band").select("band", "centre", "set_key")
     one = saved(
-        some.where("doc_id IS NOT NULL").join(classes, "set_key", "left_semi").dropDuplicates(["set_key"]), "near-classes"
+        some.where("doc_id IS NOT NULL").join(degrees, "set_key", "left_semi").dropDuplicates(["set_key"]), "near-classes"
     )
-    links = _confirmed(firsts, one, docs, size, limit)
-    root = _roots(links)
-    # What is still open: sets of one band in different components, less those compared above.
-    placed = members.join(root, "set_key", "left").select("band", "first", "set_key", F.coalesce("root", "set_key").alias("root"))
-    split = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("band")
-    placed = saved(placed.join(saved(split, "near-split"), "band", "left_semi"), "near-open")
-    home = saved(placed.where("set_key = first").select("band", F.col("root").alias("home")), "near-home")
-    strays = placed.join(home, "band").where("root != home").select("band", F.col("set_key").alias("a"), F.col("root").alias("a_root"))
-    others = placed.where("set_key != first").select("band", F.col("set_key").alias("b"), F.col("root").alias("b_root"))
-    open_pairs = (
-        strays.join(others, "band").where("a_root != b_root")
-        .select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct()
+    ends = lambda pairs: pairs.select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
+    likely = _likely(members.where("set_key != centre").select(
+        F.greatest("set_key", "centre").alias("src"), F.least("set_key", "centre").alias("dst")
+    ).distinct(), one, limit)
+    links = _confirmed(likely, _sets_of(ends(likely), one, docs, size), limit)
+    # What is still open: classes that share a band with another component.
+    placed = saved(
+        members.join(_roots(links), "set_key", "left").select("band", "set_key", F.coalesce("root", "set_key").alias("root")),
+        "near-placed",
     )
-    more = _confirmed(open_pairs, one, docs, size, limit)
+    split = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("band")
+    roots = saved(placed.join(saved(split, "near-split"), "band", "left_semi").select("set_key", "root").distinct(), "near-open")
+    sets = _sets_of(roots.select("set_key"), one, docs, size)
+    more = _confirmed(_likely(_open_pairs(sets, roots, limit), one, limit), sets, limit)
     root = saved(_roots(links.unionByName(more)), "near-roots")
     ids = found.join(root, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"))
     least = saved(
