@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes handled at once: the working arrays take about 40 times as much.
-PIECE = 1 << 21
+PIECE = 1 << 18
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C13 | 3
 _MASK = (1 << 64) - 1
