@@ -205,7 +205,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, clean: bool, cover
                     continue
                 hits, names = np.zeros(part.num_rows, dtype=np.int64), [[]] * part.num_rows
                 for i, (hit, which) in found.items():
-                    hits[i], names[i] = hit.sum(), sorted(which, key=str)
+                    hits[i], names[i] = hit.sum(), sorted(which, key=lambda x: (x is None, x))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), pa.array(np.diff(cuts)), pa.array(hits), pa.array(names, pa.list_(ITEM_TYPES[item]))],
                     [*kept, "n_words", "n_hit", "items"],

@@ -104,9 +104,9 @@ def fit_embeddings(
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, training: Column | None = None, label: str = "quality",
-    per_label: int = 3000, longest: int = 50_000,
+    per_label: int = 3000, longest: int = 50_000, column: str = "score",
 ) -> DataFrame:
-    """Add ``score``, the probability that ``label`` is 1, to every row of ``docs``.
+    """Add ``column``, the probability that ``label`` is 1, to every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and the label.
     At most ``per_label`` documents of each label, of up to ``longest``
@@ -115,13 +115,13 @@ def score_quality(
     share of label 1 in the sample; without any label, every score is 0.5.
     Repeated rows score alike; an empty table gives none.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(column)
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
     known = (known.where(training) if training is not None else known).distinct()
     texts = docs.select("doc_id", "text").join(known, "doc_id")
     model = fit_embeddings(labelled_sample(texts, "_label", per_label, longest))
     if model is None:
-        return docs.withColumn("score", F.lit(0.5))
+        return docs.withColumn(column, F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     best = [c == 1 for c in model.classes]
 
@@ -129,12 +129,13 @@ def score_quality(
         for batch in batches:
             for part in slices(batch):
                 odds = shared.value.probabilities(part.column("text"))
-                yield part.append_column("score", pa.array(odds[:, best].sum(axis=1)))
+                yield part.append_column(column, pa.array(odds[:, best].sum(axis=1)))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, score double")
+    return docs.mapInArrow(run, f"{fields}, {column} double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3, **options) -> DataFrame:
     """The documents whose score is ``least`` or more, with their columns; see :func:`score_quality`."""
-    return score_quality(docs, labels, **options).where(F.col("score") >= least).drop("score").select(*docs.columns)
+    scored = score_quality(docs, labels, column="_quality", **options)
+    return scored.where(F.col("_quality") >= least).select(*docs.columns)
