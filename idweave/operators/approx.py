@@ -7,8 +7,8 @@
 * Heavy identifiers are found from per-identifier record counts, combined on
   the map side before the shuffle; only identifiers whose share clears the
   threshold leave the aggregation.
-* Entity counts are read off the partial forest after a few rounds of the
-  components loop instead of its fixed point.
+* Entity counts are read off the partial forest of the components loop, as
+  soon as few enough of its pieces can still be wrong.
 """
 
 from __future__ import annotations
@@ -57,21 +57,27 @@ def heavy_identifiers(links: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def partial_entity_counts(links: DataFrame, cap: int, rounds: int = 2) -> DataFrame:
-    """Estimate components, kept entities and their mean size after ``rounds`` loop rounds.
+def partial_entity_counts(links: DataFrame, cap: int, tolerance: float = 0.001) -> DataFrame:
+    """Estimate components, kept entities and their mean size from an unfinished clustering.
 
-    After a few rounds most vertices already point at their component's
-    least member. Each vertex is placed under its least known neighbour (or
-    itself); the resulting pieces stand in for components.
+    Each vertex is placed under its least known neighbour (or itself); the
+    resulting pieces stand in for components. Every neighbour beyond the first,
+    and every neighbour that has a lesser one itself, can put at most one piece
+    wrong. The loop stops once these are at most ``tolerance`` of the components.
     """
     from idweave.operators.dictionary import encode_links, number_values
 
     dictionary = number_values(links)
-    coded = encode_links(links, dictionary)
-    edges = C.star_edges(coded)
-    for _ in range(rounds):
-        edges, _, _ = C.star_round(edges)
-        edges = edges.checkpoint()
+    edges = C.star_edges(encode_links(links, dictionary)).checkpoint()
+    vertices = dictionary.count()
+    while not edges.isEmpty():
+        after, seen, chained = C.star_round(edges)
+        after = after.checkpoint()
+        found = seen.get
+        wrong = found["edges"] - found["sources"] + chained.get["chained"]
+        if wrong <= tolerance * (vertices - found["edges"]):
+            break
+        edges = after
     parent = edges.groupBy("src").agg(F.min("dst").alias("piece"))
     vertices = dictionary.select("code").join(parent, dictionary["code"] == parent["src"], "left").select(
         F.coalesce("piece", "code").alias("piece")

@@ -20,13 +20,14 @@ stays short and a lost executor recomputes one round, not the whole loop.
 The loop ends only at a true fixed point: every vertex has at most one
 smaller neighbour and no vertex has both smaller and larger neighbours, which
 makes each component a star around its least vertex. Equal edge counts
-between rounds are not taken as proof. Past ``max_rounds`` the job fails
-instead of returning partial labels.
+between rounds are not taken as proof. A caller may set ``max_rounds``; past it
+the job fails instead of returning partial labels.
 
 Per-vertex minima are computed with ``groupBy().agg(min)`` (partially
 aggregated on the map side) and joined back, never with ``collect_set`` or a
-window, which would put all neighbours of a hub identifier into one task; a
-hub's rows on the join side are split by adaptive skew-join handling.
+window, which would put all neighbours of a hub identifier into one task. Spark
+splits a hub's rows in a join only if both sides are shuffled for that join, and
+a side aggregated by the join key isn't; :func:`splittable_join` makes sure.
 """
 
 from __future__ import annotations
@@ -46,11 +47,23 @@ class RoundLimitExceeded(RuntimeError):
     """Raised when the components loop does not reach a fixed point in time."""
 
 
+def splittable_join(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a hot ``key`` to a table that was aggregated by it.
+
+    The second key is a function of the first and changes no result. The
+    aggregate isn't partitioned by both, so it is shuffled again, and adaptive
+    execution can then split the partitions of hot keys.
+    """
+    other = f"{key}_again"
+    again = F.xxhash64(key).alias(other)
+    return rows.select("*", again).join(grouped.select("*", again), [key, other], how).drop(other)
+
+
 def star_edges(coded_links: DataFrame, group_col: str = "record_id") -> DataFrame:
     """Edges (src, dst) from each member code to its group's least code, src > dst."""
     least = coded_links.groupBy(group_col).agg(F.min("code").alias("dst"))
     return (
-        coded_links.join(least, group_col)
+        splittable_join(coded_links, least, group_col)
         .where(F.col("code") != F.col("dst"))
         .select(F.col("code").alias("src"), "dst")
         .distinct()
@@ -72,11 +85,16 @@ def star_round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     mins = (
         edges.groupBy("src")
         .agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n"))
-        .observe(out_degree, F.coalesce(F.max("n"), F.lit(0)).alias("max_smaller"))
+        .observe(
+            out_degree,
+            F.coalesce(F.max("n"), F.lit(0)).alias("max_smaller"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("edges"),
+            F.count(F.lit(1)).alias("sources"),
+        )
     )
     # Large star: each edge (s, d) re-points s to m(d).
     large = (
-        edges.join(mins.select(F.col("src").alias("dst"), "m"), "dst", "left")
+        splittable_join(edges, mins.select(F.col("src").alias("dst"), "m"), "dst", "left")
         .observe(chained, F.count_if(F.col("m").isNotNull()).alias("chained"))
         .select("src", F.coalesce("m", "dst").alias("dst"))
     )
@@ -84,7 +102,7 @@ def star_round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     # least of them. Every source has at least one row in the join, so both
     # kinds of edge come out of the same rows; self-loops are dropped.
     small_min = large.groupBy("src").agg(F.min("dst").alias("m"))
-    pairs = large.join(small_min, "src").select(
+    pairs = splittable_join(large, small_min, "src").select(
         F.inline(
             F.array(
                 F.struct(F.col("src").alias("a"), F.col("m").alias("b")),
@@ -107,7 +125,7 @@ def _metric(observation: Observation, name: str):
         return None
 
 
-def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, int]:
+def star_components(edges: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, int]:
     """Run the loop on edges ``(src, dst)`` of long codes with src > dst.
 
     Returns ``(parents, rounds)`` where ``parents`` maps every non-root vertex
@@ -132,7 +150,7 @@ def star_components(edges: DataFrame, max_rounds: int = 50) -> tuple[DataFrame,
         if max_smaller <= 1 and chains == 0:
             break
         rounds += 1
-        if rounds > max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise RoundLimitExceeded(
                 f"connected components did not converge within {max_rounds} rounds"
             )
@@ -180,7 +198,7 @@ class Components:
 def link_components(
     links: DataFrame,
     group_col: str = "record_id",
-    max_rounds: int = 50,
+    max_rounds: int | None = None,
     dictionary: DataFrame | None = None,
 ) -> Components:
     """Cluster the identifiers of ``links`` (group_col, identifier), no size cap.
@@ -217,7 +235,7 @@ def identifier_components(comp: Components) -> DataFrame:
     )
 
 
-def update_components(state: DataFrame, batch_links: DataFrame, max_rounds: int = 50) -> DataFrame:
+def update_components(state: DataFrame, batch_links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Fold links into stored components: (identifier, component_id).
 
     ``state`` holds one row per identifier with its component's least
@@ -244,7 +262,7 @@ def update_components(state: DataFrame, batch_links: DataFrame, max_rounds: int
     return untouched.select("identifier", "component_id").unionByName(relabelled)
 
 
-def initial_state(links: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+def initial_state(links: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Component state of ``links`` from scratch: (members, records)."""
     comp = link_components(links, "record_id", max_rounds)
     names = comp.root_names()
@@ -254,7 +272,7 @@ def initial_state(links: DataFrame, max_rounds: int = 50) -> tuple[DataFrame, Da
 
 
 def fold_links(members: DataFrame, records: DataFrame, batch_links: DataFrame,
-               max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+               max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fold a batch of links into component state; returns the new (members, records).
 
     ``members``: identifier, component_id (the component's least identifier).

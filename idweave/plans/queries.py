@@ -530,11 +530,11 @@ def approx_hub_identifiers(spark: SparkSession, table_dir: str, min_share: float
     return heavy_identifiers(_links(spark, table_dir), min_share)
 
 
-def approx_entity_count(spark: SparkSession, table_dir: str, cap: int = CAP, rounds: int = 3) -> DataFrame:
+def approx_entity_count(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
     """Estimated components, kept entities and mean entity size from a partial clustering."""
     from idweave.operators.approx import partial_entity_counts
 
-    return partial_entity_counts(_links(spark, table_dir), cap, rounds)
+    return partial_entity_counts(_links(spark, table_dir), cap)
 
 
 def pair_match_classifier(spark: SparkSession, table_dir: str) -> DataFrame:

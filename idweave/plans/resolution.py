@@ -42,7 +42,7 @@ class BatchResolution:
     cap: int
 
 
-def resolve_links(links: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int = 50) -> BatchResolution:
+def resolve_links(links: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int | None = None) -> BatchResolution:
     """Cluster links (record_id, identifier); drop components of ``cap`` or more identifiers."""
     comp = C.link_components(links, "record_id", max_rounds)
     return BatchResolution(links, comp, E.entity_mapping(comp, cap), cap)
@@ -90,7 +90,7 @@ def line_dictionary(lines: DataFrame) -> DataFrame:
     return build_dictionary(tokens)
 
 
-def cluster_lines(lines: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int = 50) -> LineClusters:
+def cluster_lines(lines: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int | None = None) -> LineClusters:
     """Records of ``cap`` or more identifiers are dropped, then clusters of ``cap`` or more."""
     records = R.cap_record_size(numbered_lines(lines), cap).checkpoint()
     dictionary = line_dictionary(lines)

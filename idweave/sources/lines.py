@@ -58,7 +58,7 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     line = F.col("value")
     cut = F.instr(line, " ")
     identifier = F.substring_index(line, " ", 1)
-    anchor = F.substring(line, cut + 1, 1 << 30)
+    anchor = F.substring(line, cut + 1, F.length(line))
     ok = (cut > 1) & (F.length(anchor) > 0)
     return lines.where(~_is_blank(line)).select(
         _fail_unless(ok, "malformed pair line: ", identifier).alias("identifier"),
@@ -96,7 +96,7 @@ def flatten_entity_lines(lines: DataFrame) -> DataFrame:
     line = F.col("value")
     cut = F.instr(line, ":")
     entity = _fail_unless(cut > 0, "entity line without a colon: ", F.substring_index(line, ":", 1))
-    members = F.substring(line, cut + 1, 1 << 30)
+    members = F.substring(line, cut + 1, F.length(line))
     return (
         lines.where(~_is_blank(line))
         .select(entity.alias("entity_id"), F.explode(split_tokens(members)).alias("identifier"))
