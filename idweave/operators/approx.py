@@ -1,9 +1,7 @@
 """Estimates that avoid exact distinct counts or a finished clustering.
 
-* Distinct identifiers per group come from HyperLogLog++ sketches
-  (``approx_count_distinct``), merged map side so each group ships one small
-  sketch per partition. Groups whose estimate is small are then counted
-  exactly from their own links, which keeps small groups exact.
+* Distinct identifiers per group come from one theta sketch each, merged map side,
+  so a group ships one small sketch per partition.
 * Heavy identifiers are found from per-identifier record counts, combined on
   the map side before the shuffle; only identifiers whose share clears the
   threshold leave the aggregation.
@@ -19,30 +17,15 @@ from pyspark.sql import functions as F
 from idweave.operators import components as C
 
 
-def approx_distinct_per_group(
-    links: DataFrame, groups: list[str], rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Estimated distinct identifiers per group; groups estimated under ``exact_below`` are exact."""
-    estimates = links.groupBy(*groups).agg(
-        F.approx_count_distinct("identifier", rsd).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < F.lit(exact_below)).select(*groups)
-    null_safe = [links[g].eqNullSafe(small[g]) for g in groups]
-    condition = null_safe[0]
-    for c in null_safe[1:]:
-        condition = condition & c
-    exact = (
-        links.join(small, condition, "left_semi")
-        .select(*groups, "identifier")
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    joined = estimates.join(
-        exact, [estimates[g].eqNullSafe(exact[g]) for g in groups], "left"
-    ).select(*[estimates[g] for g in groups], "estimate", "exact")
-    return joined.select(
-        *groups, F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("identifiers")
+def approx_distinct_per_group(links: DataFrame, groups: list[str], log_entries: int = 14) -> DataFrame:
+    """Estimated distinct identifiers per group, from links with or without repeats.
+
+    A sketch keeps 2 ^ ``log_entries`` hashes. Groups with fewer identifiers are
+    exact; for the others the standard error is about 2 ^ (-log_entries / 2).
+    """
+    sketch = F.theta_sketch_agg("identifier", log_entries)
+    return links.groupBy(*groups).agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("identifiers")
     )
 
 

@@ -203,16 +203,16 @@ def link_components(
 ) -> Components:
     """Cluster the identifiers of ``links`` (group_col, identifier), no size cap.
 
-    The encoded links are kept in memory and on disk for the final joins; the
-    dictionary and every round are checkpointed, so a lost block is rebuilt
-    from short, deterministic lineage.
+    The encoded links, the dictionary and every round are checkpointed: later
+    joins read them again, a lost executor costs little, and no table stays
+    cached in the session.
     """
     shared = dictionary is not None
     # The links are read twice (dictionary, encoding): keep them for the second pass.
     links = links.persist()
     if not shared:
         dictionary = number_values(links)
-    coded = encode_links(links, dictionary, group_col).persist()
+    coded = encode_links(links, dictionary, group_col).checkpoint()
     vertices = dictionary
     if shared:
         # A shared dictionary may hold identifiers these links never use.
@@ -230,7 +230,7 @@ def identifier_components(comp: Components) -> DataFrame:
     per_root = comp.component_sizes().join(comp.component_records(), "root").join(
         comp.root_names(), "root"
     )
-    return comp.identifier_roots().join(per_root, "root").select(
+    return splittable_join(comp.identifier_roots(), per_root, "root").select(
         "identifier", "component_id", "size", "records"
     )
 

@@ -19,18 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_codes(values: DataFrame, col: str, code_col: str = "code", dense: bool = True) -> DataFrame:
-    """Give each row of ``values`` (distinct in ``col``) a code that sorts like ``col``.
+def rank_codes(values: DataFrame, col: str, code_col: str = "code") -> DataFrame:
+    """Give each row of ``values`` (distinct in ``col``) its 0-based rank in order of ``col``.
 
-    With ``dense`` the code is the 0-based rank, so codes run from 0 to n - 1
-    without gaps. Without it the code is (range partition << 33) + position,
-    which orders the same way and saves the offsets step; clustering only
-    needs the order. Returns a checkpointed DataFrame ``(col, code_col)``.
+    Codes run from 0 to n - 1 without gaps. Returns a checkpointed DataFrame
+    ``(col, code_col)``.
     """
-    ranged = values.select(col).repartitionByRange(col).sortWithinPartitions(col)
-    if not dense:
-        return ranged.select(col, F.monotonically_increasing_id().alias(code_col)).checkpoint()
-    pinned = ranged.checkpoint()
+    pinned = values.select(col).repartitionByRange(col).sortWithinPartitions(col).checkpoint()
     tagged = pinned.select(
         col,
         F.spark_partition_id().alias("_part"),
@@ -50,14 +45,28 @@ def rank_codes(values: DataFrame, col: str, code_col: str = "code", dense: bool
     )
 
 
-def build_dictionary(identifiers: DataFrame, col: str = "identifier", dense: bool = True) -> DataFrame:
+def build_dictionary(identifiers: DataFrame, col: str = "identifier") -> DataFrame:
     """Distinct values of ``col`` with codes in ascending binary order.
 
     Columns: identifier, code. The result is written once (checkpointed) and
     must be reused for every encode and decode of the same run.
     """
     distinct = identifiers.select(F.col(col).alias("identifier")).distinct()
-    return rank_codes(distinct, "identifier", dense=dense)
+    return rank_codes(distinct, "identifier")
+
+
+def extend_dictionary(saved: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Add new identifiers to a saved dictionary: identifier, code, added.
+
+    Saved identifiers keep their codes, so that records encoded earlier can still
+    be decoded. The others follow after the last code, in ascending binary order.
+    """
+    new = identifiers.select("identifier").distinct().join(saved, "identifier", "left_anti")
+    first = saved.agg(F.coalesce(F.max("code") + 1, F.lit(0)).alias("n")).first()["n"]
+    added = rank_codes(new, "identifier").select(
+        "identifier", (F.col("code") + F.lit(first)).alias("code"), F.lit(True).alias("added")
+    )
+    return saved.select("identifier", "code", F.lit(False).alias("added")).unionByName(added)
 
 
 def number_values(identifiers: DataFrame, col: str = "identifier") -> DataFrame:

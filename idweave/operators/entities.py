@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.components import Components
+from idweave.operators.components import Components, splittable_join
 
 
 def kept_roots(comp: Components, cap: int | None) -> DataFrame:
@@ -30,8 +30,7 @@ def rejected_roots(comp: Components, cap: int) -> DataFrame:
 def entity_names(comp: Components, roots: DataFrame) -> DataFrame:
     """root, entity_id: the least group (record) id of each component in ``roots``."""
     return (
-        comp.group_roots()
-        .join(roots.select("root"), "root", "left_semi")
+        splittable_join(comp.group_roots(), roots.select("root"), "root", "left_semi")
         .groupBy("root")
         .agg(F.min(comp.group_col).alias("entity_id"))
     )
@@ -40,13 +39,13 @@ def entity_names(comp: Components, roots: DataFrame) -> DataFrame:
 def entity_mapping(comp: Components, cap: int | None) -> DataFrame:
     """(entity_id, identifier) for every identifier of a kept component."""
     names = entity_names(comp, kept_roots(comp, cap))
-    return comp.identifier_roots().join(names, "root").select("entity_id", "identifier")
+    return splittable_join(comp.identifier_roots(), names, "root").select("entity_id", "identifier")
 
 
 def record_entities(comp: Components, cap: int | None) -> DataFrame:
     """(record_id, entity_id) for records in kept components."""
     names = entity_names(comp, kept_roots(comp, cap))
-    return comp.group_roots().join(names, "root").select(comp.group_col, "entity_id")
+    return splittable_join(comp.group_roots(), names, "root").select(comp.group_col, "entity_id")
 
 
 def oversized_components(comp: Components, links: DataFrame, cap: int) -> DataFrame:
@@ -56,7 +55,7 @@ def oversized_components(comp: Components, links: DataFrame, cap: int) -> DataFr
     to the least identifier).
     """
     rejected = rejected_roots(comp, cap)
-    members = comp.identifier_roots().join(rejected.select("root"), "root", "left_semi")
+    members = splittable_join(comp.identifier_roots(), rejected.select("root"), "root", "left_semi")
     held_by = links.groupBy("identifier").agg(F.count(F.lit(1)).alias("held_by"))
     busiest = (
         members.join(held_by, "identifier")
@@ -75,13 +74,8 @@ def oversized_components(comp: Components, links: DataFrame, cap: int) -> DataFr
 
 def rejected_members(comp: Components, cap: int) -> DataFrame:
     """(component_id, identifier) of every member of a rejected component."""
-    rejected = rejected_roots(comp, cap)
-    return (
-        comp.identifier_roots()
-        .join(rejected.select("root"), "root", "left_semi")
-        .join(comp.root_names(), "root")
-        .select("component_id", "identifier")
-    )
+    names = comp.root_names().join(rejected_roots(comp, cap), "root", "left_semi")
+    return splittable_join(comp.identifier_roots(), names, "root").select("component_id", "identifier")
 
 
 def join_anchors(members: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -71,24 +71,33 @@ def extract_identifiers(
     )
 
 
-def explode_links(
+def present_identifiers(
     rows: DataFrame,
     rules: list[ExtractionRule] | None = None,
     record_col: str = "record_id",
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Distinct (record_id, identifier) links of present identifier values.
-
-    With ``keep``, links are distinct per value of those source columns too.
-    """
+    """(record_id, <keep>, identifier) of present identifier values, repeats kept."""
     return (
         extract_identifiers(rows, rules, record_col, keep)
         .where(is_present(F.col("identifier")))
         .select("record_id", *keep, "identifier")
-        .distinct()
     )
 
 
+def explode_links(
+    rows: DataFrame,
+    rules: list[ExtractionRule] | None = None,
+    record_col: str = "record_id",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Distinct (record_id, identifier) links of present identifier values.
+
+    With ``keep``, links are distinct per value of those source columns too.
+    """
+    return present_identifiers(rows, rules, record_col, keep).distinct()
+
+
 def missing_value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: non-null values seen, missing values (nulls included), present ones."""
     per_column = [

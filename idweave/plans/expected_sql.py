@@ -479,3 +479,84 @@ INCREMENTAL_COMPONENTS_SQL = f"""
 WITH RECURSIVE {_APP_COMPONENTS}
 SELECT lab.identifier, lab.label AS component_id, sizes.size FROM lab JOIN sizes USING (label)
 """
+
+# Resolution of each part of the links on its own. A part and a value make one key,
+# joined by a control character that no value holds.
+def _apart(links_body: str) -> str:
+    """Statement (part, entity_id, identifier) from links (part, record_id, identifier)."""
+    keyed = f"""
+SELECT DISTINCT part || chr(1) || record_id AS record_id, part || chr(1) || identifier AS identifier
+FROM ({links_body})"""
+    return f"""
+WITH RECURSIVE {_components(keyed)},
+names AS (SELECT lab.label, min(links.record_id) AS entity_id
+          FROM links JOIN lab USING (identifier) GROUP BY lab.label)
+SELECT split_part(names.entity_id, chr(1), 1) AS part, split_part(names.entity_id, chr(1), 2) AS entity_id,
+       split_part(lab.identifier, chr(1), 2) AS identifier
+FROM lab JOIN sizes USING (label) JOIN names USING (label) WHERE sizes.size < {T_CAP}
+"""
+
+
+def _row_links(rows: str) -> str:
+    """Links (part, record_id, identifier) of application rows with a part."""
+    return f"""
+SELECT part, record_id, identifier FROM (
+    SELECT part, record_id,
+           unnest([CASE WHEN category = '211' THEN id_a END, CASE WHEN category = '212' THEN id_b END,
+                   held_id, CASE WHEN outcome IS DISTINCT FROM '2' THEN issued_id END]) AS identifier
+    FROM ({rows})) WHERE {_present('identifier')}
+"""
+
+
+_REGION_ROWS = """
+SELECT *, CASE WHEN accepted_on < DATE '2005-01-01' THEN '1990-01-01'
+               ELSE year(accepted_on) || '-01-01' END || coalesce('=' || office_code, '') AS part
+FROM applications WHERE accepted_on >= DATE '1990-01-01' AND accepted_on < DATE '2050-01-01'
+"""
+
+RESOLVE_BY_OFFICE_WINDOW_SQL = f"""
+SELECT CASE WHEN part LIKE '%=%' THEN substr(part, 12) END AS office_code,
+       left(part, 10)::DATE AS window_start, entity_id, identifier
+FROM ({_apart(_row_links(_REGION_ROWS))})
+"""
+
+ENTITY_LINEAGE_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshot_date AS d FROM entity_snapshots),
+runs AS (SELECT * FROM (SELECT d AS run_date, lag(d) OVER (ORDER BY d) AS before,
+                               d = max(d) OVER () AS last FROM days) WHERE before IS NOT NULL),
+n AS ({_apart(_row_links("""
+    SELECT a.*, r.run_date::VARCHAR AS part FROM applications a
+    JOIN runs r ON r.last OR a.loaded_at < r.run_date + INTERVAL 1 DAY"""))}),
+h AS (SELECT DISTINCT r.run_date, s.entity_id, s.identifier
+      FROM entity_snapshots s JOIN runs r ON s.snapshot_date = r.before),
+a AS (SELECT h.run_date, n.entity_id AS adopted_by, min(h.entity_id) AS entity_id
+      FROM n JOIN h ON h.run_date = n.part::DATE AND h.identifier = n.identifier GROUP BY ALL)
+SELECT e.run_date, e.entity_id, a.adopted_by
+FROM (SELECT DISTINCT run_date, entity_id FROM h) e LEFT JOIN a USING (run_date, entity_id)
+"""
+
+CONSOLIDATE_HISTORY_SQL = f"""
+WITH RECURSIVE {_components(f"SELECT entity_id AS record_id, identifier FROM ({_HISTORY})")},
+names AS (SELECT lab.label, min(links.record_id) AS entity_id
+          FROM links JOIN lab USING (identifier) GROUP BY lab.label)
+SELECT lab.identifier, names.entity_id FROM lab JOIN names USING (label)
+"""
+
+# Links of the components over the cap, without identifiers that 50 records hold.
+_FREED_LINKS = f"""
+WITH RECURSIVE {_APP_COMPONENTS}
+SELECT 'all' AS part, links.record_id, links.identifier
+FROM links JOIN lab USING (identifier) JOIN sizes USING (label)
+WHERE sizes.size >= {T_CAP}
+  AND identifier NOT IN (SELECT identifier FROM links GROUP BY identifier HAVING count(*) >= 50)
+"""
+
+RECOVER_REJECTED_ENTITIES_SQL = f"SELECT entity_id, identifier FROM ({_apart(_FREED_LINKS)})"
+
+EXTEND_DICTIONARY_SQL = f"""
+WITH d AS ({_DICTIONARY}),
+n AS (SELECT DISTINCT identifier FROM ({_ENTITY_ROWS}) WHERE identifier NOT IN (SELECT identifier FROM d))
+SELECT identifier, code, false AS added FROM d
+UNION ALL
+SELECT identifier, (SELECT count(*) FROM d) + row_number() OVER (ORDER BY identifier) - 1, true FROM n
+"""

@@ -10,7 +10,6 @@ Parameters default to the values the daily run uses.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from idweave.operators import history as H
 from idweave.operators import quality as Q
 from idweave.operators import records as R
 from idweave.operators import sets as SETS
-from idweave.operators.dictionary import build_dictionary, dictionary_lines
+from idweave.operators.dictionary import dictionary_lines
+from idweave.operators.dictionary import extend_dictionary as extend
 from idweave.plans import resolution as P
 from idweave.session import new_run_dir
 from idweave.sources import lines as L
@@ -29,10 +29,9 @@ from idweave.sources import scans
 from idweave.sources import snapshots as S
 from idweave.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 CAP = 1000
 RUN_DATE = dt.date(2027, 1, 8)
+REBUILD_DATES = (dt.date(2023, 12, 31), dt.date(2024, 12, 31), dt.date(2025, 12, 31), RUN_DATE)
 
 
 def _apps(spark, d):
@@ -103,6 +102,28 @@ def resolve_batch(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFr
     return P.resolve_batch(_apps(spark, table_dir), cap).mapping
 
 
+def resolve_by_office_window(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """Entities of each office and acceptance window, resolved from its own rows only.
+
+    A region can so be run again without a full batch. Windows are the
+    acceptance-date ranges of the extraction.
+    """
+    ranges = scans.extraction_ranges()
+    rows = _apps(spark, table_dir).where(~scans.uncovered("accepted_on", ranges)).withColumn(
+        "window_start", scans.range_start("accepted_on", ranges)
+    )
+    region = ["office_code", "window_start"]
+    return P.resolve_apart(R.explode_links(rows, keep=tuple(region)), region, cap)
+
+
+def recover_rejected_entities(spark: SparkSession, table_dir: str, cap: int = CAP,
+                              hub_records: int = 50) -> DataFrame:
+    """Persons whom junk identifiers fused into components over the cap; writes what stays rejected."""
+    mapping, rejects = P.recover_rejected(_links(spark, table_dir), cap, hub_records)
+    rejects.write.parquet(new_run_dir(spark, "recover_rejected_entities") + "/rejects")
+    return mapping
+
+
 def oversized_components(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
     """Components the cap rejects, with their busiest member; writes the rejected members."""
     links = _links(spark, table_dir)
@@ -212,6 +233,20 @@ def export_dictionary_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return lines
 
 
+def extend_dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The saved dictionary of the set lines, extended by the identifiers of the entity lines.
+
+    The saved one is written as gzip text and loaded back, as a later run would;
+    the extended one is written too.
+    """
+    out = new_run_dir(spark, "extend_dictionary")
+    L.write_text(dictionary_lines(P.line_dictionary(_record_lines(spark, table_dir))), f"{out}/saved")
+    saved = L.load_dictionary_lines(L.read_text(spark, f"{out}/saved"))
+    extended = extend(saved, flatten_entity_lines(spark, table_dir)).checkpoint()
+    L.write_text(dictionary_lines(extended), f"{out}/extended")
+    return extended
+
+
 def encode_records(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
     """Distinct kept sets as ascending code lists with their line counts."""
     lines = _record_lines(spark, table_dir)
@@ -256,12 +291,14 @@ def assign_entity_ids(spark: SparkSession, table_dir: str, cap: int = CAP) -> Da
 
 def label_propagation_components(spark: SparkSession, table_dir: str, cap: int = CAP,
                                  max_rounds: int = 50) -> DataFrame:
-    """Exact components of the kept set lines, by a round-limited loop that reports its rounds."""
+    """Exact components of the kept set lines, by a round-limited loop; writes its rounds."""
     lines = _record_lines(spark, table_dir)
     records = R.cap_record_size(P.numbered_lines(lines), cap)
     links = records.where("kept").select("line_no", F.explode("identifiers").alias("identifier"))
     comp = C.link_components(links, "line_no", max_rounds)
-    log.info("label propagation reached its fixed point after %d rounds", comp.rounds)
+    spark.range(1).select(F.lit(comp.rounds).alias("rounds")).write.json(
+        new_run_dir(spark, "label_propagation_components") + "/rounds"
+    )
     return comp.identifier_roots().join(comp.root_names(), "root").select(
         "identifier", F.col("component_id").alias("label")
     )
@@ -312,6 +349,29 @@ def entity_id_stability(spark: SparkSession, table_dir: str, run_date=RUN_DATE,
     return H.entity_id_stability(history, merged)
 
 
+def entity_lineage(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """Per run date and historical entity, the new entities that adopted its id."""
+    snapshots = read_table(spark, table_dir, "entity_snapshots")
+    run_dates = S.snapshot_dates(snapshots)[1:]
+    links = R.explode_links(H.rows_per_run(_apps(spark, table_dir), run_dates), keep=("run_date",))
+    return H.entity_lineage(P.resolve_apart(links, ["run_date"], cap), H.run_history(snapshots, run_dates))
+
+
+def consolidate_history(spark: SparkSession, table_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """One owner per identifier of the latest snapshot; writes the replaced entity ids."""
+    mapping, replaced = P.consolidate_history(_history(spark, table_dir, run_date))
+    replaced.write.parquet(new_run_dir(spark, "consolidate_history") + "/replaced")
+    return mapping
+
+
+def rebuild_snapshots(spark: SparkSession, table_dir: str, run_dates=REBUILD_DATES, cap: int = CAP) -> DataFrame:
+    """Dated snapshots made again from the applications alone, run by run."""
+    store = new_run_dir(spark, "rebuild_snapshots") + "/snapshots"
+    return P.rebuild_snapshots_job(_apps(spark, table_dir), list(run_dates), store, cap).select(
+        "snapshot_date", "entity_id", "identifier"
+    )
+
+
 def multi_owner_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Identifiers under two or more entities, per snapshot date."""
     return H.multi_owner_identifiers(read_table(spark, table_dir, "entity_snapshots"))
@@ -377,9 +437,9 @@ def publish_mapping(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def date_range_scan(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Application rows read by the 46 acceptance-date ranges; logs the rows no range covers."""
+    """Application rows in 46 acceptance-date ranges; writes the number of rows no range covers."""
     apps = _apps(spark, table_dir)
-    log.info("%d application rows lie outside every acceptance-date range", scans.uncovered_count(apps))
+    scans.uncovered_count(apps).write.json(new_run_dir(spark, "date_range_scan") + "/uncovered")
     return scans.date_range_scan(apps)
 
 
@@ -391,15 +451,17 @@ def catch_all_scan(spark: SparkSession, table_dir: str) -> DataFrame:
 def crossing_subquery_scan(spark: SparkSession, table_dir: str,
                            start=dt.datetime(2020, 1, 1),
                            end=dt.datetime(2022, 12, 31, 23, 59, 59, 999999)) -> DataFrame:
-    """Exit records in a window at port offices, read in 50 record-id ranges."""
-    crossings = scans.split_by_id(read_table(spark, table_dir, "crossings"), "record_id", 50)
-    return scans.crossing_exits(crossings, read_table(spark, table_dir, "offices"), start, end)
+    """Exit records in a window at port offices, in 50 record-id ranges."""
+    crossings = read_table(spark, table_dir, "crossings")
+    exits = scans.crossing_exits(crossings, read_table(spark, table_dir, "offices"), start, end)
+    return scans.split_scan(exits, "record_id", scans.id_ranges(crossings, "record_id", 50))
 
 
 def resident_subquery_scan(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Registered residents with required fields, read in 50 record-id ranges."""
-    residents = scans.split_by_id(read_table(spark, table_dir, "residents"), "record_id", 50)
-    return scans.registered_residents(residents)
+    """Registered residents with required fields, in 50 record-id ranges."""
+    residents = read_table(spark, table_dir, "residents")
+    ranges = scans.id_ranges(residents, "record_id", 50)
+    return scans.split_scan(scans.registered_residents(residents), "record_id", ranges)
 
 
 def filter_source_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -519,7 +581,7 @@ def approx_distinct_identifiers(spark: SparkSession, table_dir: str) -> DataFram
     """Estimated distinct identifiers per category and office."""
     from idweave.operators.approx import approx_distinct_per_group
 
-    links = R.explode_links(_apps(spark, table_dir), keep=("category", "office_code"))
+    links = R.present_identifiers(_apps(spark, table_dir), keep=("category", "office_code"))
     return approx_distinct_per_group(links, ["category", "office_code"])
 
 

@@ -53,6 +53,55 @@ def resolve_batch(rows: DataFrame, cap: int = DEFAULT_CAP, rules=None) -> BatchR
     return resolve_links(R.explode_links(rows, rules), cap)
 
 
+def resolve_apart(links: DataFrame, parts: list[str], cap: int = DEFAULT_CAP) -> DataFrame:
+    """Resolve each part of the links on its own: <parts>, entity_id, identifier.
+
+    ``parts`` are columns of ``links``. Records and identifiers are named together
+    with their part, so one clustering covers all parts and links none of them.
+    """
+    tagged = links.select(
+        F.struct(*parts, "record_id").alias("record_id"),
+        F.struct(*parts, "identifier").alias("identifier"),
+    )
+    return resolve_links(tagged, cap).mapping.select(
+        *[F.col("identifier")[p].alias(p) for p in parts],
+        F.col("entity_id")["record_id"].alias("entity_id"),
+        F.col("identifier")["identifier"].alias("identifier"),
+    )
+
+
+def consolidate_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unite historical entities that share identifiers, transitively and without a cap.
+
+    Returns ``(mapping, replaced)``: identifier with its surviving entity_id (the
+    least one united), and replaced_id with the entity_id that took its place.
+    """
+    comp = C.link_components(history.select(F.col("entity_id").alias("owner"), "identifier"), "owner")
+    survivors = E.record_entities(comp, None).where(F.col("owner") != F.col("entity_id"))
+    return (
+        E.entity_mapping(comp, None).select("identifier", "entity_id"),
+        survivors.select(F.col("owner").alias("replaced_id"), "entity_id"),
+    )
+
+
+def recover_rejected(links: DataFrame, cap: int, hub_records: int) -> tuple[DataFrame, DataFrame]:
+    """Resolve the components over the cap again, without their hubs.
+
+    Hubs are identifiers held by ``hub_records`` or more records. Returns
+    ``(mapping, rejects)``: the recovered (entity_id, identifier) rows, and the
+    identifiers that stay rejected, hubs included.
+    """
+    links = links.checkpoint()
+    rejected = E.rejected_members(C.link_components(links), cap).select("identifier").checkpoint()
+    hubs = links.groupBy("identifier").agg(F.count(F.lit(1)).alias("records")).where(
+        F.col("records") >= F.lit(hub_records)
+    )
+    others = rejected.join(hubs, "identifier", "left_anti")
+    freed = C.splittable_join(links, others, "identifier", "left_semi")
+    mapping = resolve_links(freed, cap).mapping.checkpoint()
+    return mapping, rejected.join(mapping, "identifier", "left_anti")
+
+
 @dataclass
 class LineClusters:
     """Clusters of identifier-set lines under a size cap."""
@@ -106,16 +155,27 @@ def cluster_lines(lines: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int | No
     return LineClusters(records, dictionary, comp, members, cap)
 
 
+def numbered_members(sets: DataFrame, array_col: str, member: str) -> DataFrame:
+    """One row per member of each set: set_no, copies, ``member``.
+
+    Members find back together by the set's number, so that no row carries the
+    whole set. The numbers depend on the task layout and are saved at once.
+    """
+    return (
+        sets.select(F.monotonically_increasing_id().alias("set_no"), "copies", array_col)
+        .checkpoint()
+        .select("set_no", "copies", F.explode(array_col).alias(member))
+    )
+
+
 def encoded_sets(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct kept sets as ascending code lists with their line counts: codes, copies.
 
-    Identical lines are counted first, so each distinct set is encoded once;
-    the set itself is the grouping key when codes are gathered back.
+    Identical lines are counted first, so each distinct set is encoded once.
     """
     sets = records.where("kept").groupBy("identifiers").agg(F.count(F.lit(1)).alias("copies"))
-    exploded = sets.select("identifiers", "copies", F.explode("identifiers").alias("identifier"))
-    coded = exploded.join(dictionary, "identifier")
-    return coded.groupBy("identifiers", "copies").agg(
+    coded = numbered_members(sets, "identifiers", "identifier").join(dictionary, "identifier")
+    return coded.groupBy("set_no", "copies").agg(
         F.array_sort(F.collect_list("code")).alias("codes")
     ).select("codes", "copies")
 
@@ -125,9 +185,8 @@ def decoded_sets(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     A code missing from the dictionary makes the job fail.
     """
-    exploded = encoded.select("codes", "copies", F.explode("codes").alias("code"))
-    decoded = decode_codes(exploded, dictionary)
-    return decoded.groupBy("codes", "copies").agg(
+    decoded = decode_codes(numbered_members(encoded, "codes", "code"), dictionary)
+    return decoded.groupBy("set_no", "copies").agg(
         F.array_sort(F.collect_list("identifier")).alias("identifiers")
     ).select("identifiers", "copies")
 
@@ -143,7 +202,7 @@ def prepare_records_job(rows: DataFrame, out_dir: str) -> DataFrame:
     records (record_id, identifiers).
     """
     links = R.explode_links(rows).checkpoint()
-    records = R.record_sets(links)
+    records = R.record_sets(links).checkpoint()
     lines, set_aside = L.set_lines(records)
     L.write_text(lines, f"{out_dir}/sets")
     set_aside.write.mode("overwrite").parquet(f"{out_dir}/set_aside_records")
@@ -193,6 +252,32 @@ def merge_incremental_job(new: DataFrame, history: DataFrame, out_dir: str | Non
     return merged
 
 
+def merge_entity_lines_job(lines: DataFrame, history: DataFrame, out_dir: str) -> DataFrame:
+    """Fold an old text export of entities into history and write the merged entity lines.
+
+    Entities that share an identifier with history take over its id, as in a daily
+    merge. A non-blank line without a colon makes the job fail.
+    """
+    return merge_incremental_job(L.flatten_entity_lines(lines).checkpoint(), history, out_dir)
+
+
+def rebuild_snapshots_job(rows: DataFrame, run_dates: list, store_path: str, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Make the dated snapshots again from application rows alone.
+
+    Each run resolves the rows loaded by the end of its date (the last run takes
+    all) and merges them into the snapshot of the run before. Returns the store.
+    """
+    spark = rows.sparkSession
+    links = R.explode_links(H.rows_per_run(rows, run_dates), keep=("run_date",))
+    resolved = resolve_apart(links, ["run_date"], cap).checkpoint()
+    history = resolved.where(F.lit(False)).select("entity_id", "identifier")
+    for day in run_dates:
+        new = resolved.where(F.col("run_date") == F.lit(day)).select("entity_id", "identifier")
+        history = H.merge_incremental(new, history).checkpoint()
+        S.save_snapshot(history, store_path, day)
+    return S.read_store(spark, store_path)
+
+
 def publish(mapping: DataFrame, target: JdbcTarget | str) -> None:
     """Replace the published mapping: a JDBC table (batches of 4000) or a Parquet path."""
     rows = mapping.select("entity_id", "identifier")
@@ -235,5 +320,4 @@ def resolve_entities_job(
     )
     if publish_to is not None:
         publish(snapshot, publish_to)
-    batch.components.coded_links.unpersist()
     return snapshot

@@ -1,10 +1,9 @@
 """Split reads of the source tables, and the configured source subqueries.
 
-Extraction reads a large source in parallel pieces: half-open acceptance-date
-ranges, or equal ranges of a numeric record id. Each piece is its own read
-with its predicate pushed into the source: a WHERE clause for a database
-(see :mod:`idweave.sources.jdbc`), a Parquet filter for a file table, where
-partition pruning or row-group statistics skip what lies outside the range.
+Extraction reads a large source in pieces: half-open acceptance-date ranges, or
+equal ranges of a numeric record id. A database answers one query per range
+(see :mod:`idweave.sources.jdbc`). A file table is read once, with the filters
+pushed into the reader, and its rows are then dealt into one partition per range.
 Rows outside every range are not lost silently: they are counted, and the
 catch-all scan returns them.
 """
@@ -36,9 +35,19 @@ def extraction_ranges() -> list[DateRange]:
     return yearly_ranges(dt.date(1990, 1, 1), 2005, 2050)
 
 
-def in_range(column: str, lo, hi) -> Column:
-    """Half-open range test; a null value is in no range."""
-    return (F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi))
+def range_number(column: str, ranges: list[tuple]) -> Column:
+    """0-based number of the range that holds the value; 0 for null.
+
+    The ranges are contiguous and ascending, so this counts the later ones that
+    start at or before the value.
+    """
+    started = [(F.col(column) >= F.lit(lo)).cast("int") for lo, _ in ranges[1:]]
+    return F.coalesce(reduce(Column.__add__, started, F.lit(0)), F.lit(0))
+
+
+def range_start(column: str, ranges: list[tuple]) -> Column:
+    """First value of the range that holds the value."""
+    return F.get(F.array(*[F.lit(lo) for lo, _ in ranges]), range_number(column, ranges))
 
 
 def range_predicates(column: str, ranges: list[tuple]) -> list[str]:
@@ -47,28 +56,27 @@ def range_predicates(column: str, ranges: list[tuple]) -> list[str]:
 
 
 def split_scan(rows: DataFrame, column: str, ranges: list[tuple]) -> DataFrame:
-    """Union of one filtered read per range: each row in a range is read exactly once."""
-    pieces = [rows.where(in_range(column, lo, hi)) for lo, hi in ranges]
-    return reduce(DataFrame.unionByName, pieces)
+    """The rows in one partition per range, from a single read."""
+    return rows.repartitionById(len(ranges), range_number(column, ranges))
 
 
 def date_range_scan(rows: DataFrame, column: str = "accepted_on",
                     ranges: list[DateRange] | None = None) -> DataFrame:
-    """Rows whose ``column`` falls in a range, one read per range.
+    """Rows whose ``column`` falls in a range, one partition per range.
 
     A row on a boundary date belongs to the later range only; rows with a
     null date or one outside the span are not returned (see
     :func:`catch_all_scan` and :func:`uncovered_count`).
     """
     ranges = extraction_ranges() if ranges is None else ranges
-    return split_scan(rows, column, ranges)
+    return split_scan(rows.where(~uncovered(column, ranges)), column, ranges)
 
 
 def uncovered_count(rows: DataFrame, column: str = "accepted_on",
-                    ranges: list[DateRange] | None = None) -> int:
-    """Number of rows that no range covers; reads only the date column."""
+                    ranges: list[DateRange] | None = None) -> DataFrame:
+    """Number of rows that no range covers, as one row; reads only the date column."""
     ranges = extraction_ranges() if ranges is None else ranges
-    return rows.where(uncovered(column, ranges)).count()
+    return rows.where(uncovered(column, ranges)).agg(F.count(F.lit(1)).alias("uncovered_rows"))
 
 
 def uncovered(column: str, ranges: list[tuple]) -> Column:
@@ -87,23 +95,14 @@ def catch_all_scan(rows: DataFrame, column: str = "accepted_on",
 def id_ranges(rows: DataFrame, column: str, pieces: int) -> list[tuple[int, int]]:
     """``pieces`` contiguous half-open ranges covering [min, max] of a numeric column.
 
-    Only the bounds come back to the driver.
+    There are fewer if the column spans fewer numbers than that. Only the bounds come back to the driver.
     """
     bounds = rows.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return [(0, 1)]
-    step = max(1, -(-(hi - lo + 1) // pieces))
-    return [(lo + i * step, lo + (i + 1) * step) for i in range(pieces) if lo + i * step <= hi]
-
-
-def split_by_id(rows: DataFrame, column: str, pieces: int = 50) -> DataFrame:
-    """Read ``rows`` as ``pieces`` reads of equal ranges of a numeric id column.
-
-    Rows with a null id are read by one more piece, so none is lost.
-    """
-    ranges = id_ranges(rows, column, pieces)
-    return split_scan(rows, column, ranges).unionByName(rows.where(F.col(column).isNull()))
+    starts = [lo + i * (hi - lo + 1) // pieces for i in range(pieces + 1)]
+    return [(start, end) for start, end in zip(starts, starts[1:]) if start < end]
 
 
 def crossing_exits(crossings: DataFrame, offices: DataFrame, start, end) -> DataFrame:

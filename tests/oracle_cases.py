@@ -66,6 +66,11 @@ CASES = {
     "review_agreement": (q.review_agreement, X.REVIEW_AGREEMENT_SQL),
     "resolve_across_sources": (q.resolve_across_sources, X.RESOLVE_ACROSS_SOURCES_SQL),
     "incremental_components": (q.incremental_components, X.INCREMENTAL_COMPONENTS_SQL),
+    "resolve_by_office_window": (q.resolve_by_office_window, X.RESOLVE_BY_OFFICE_WINDOW_SQL),
+    "entity_lineage": (q.entity_lineage, X.ENTITY_LINEAGE_SQL),
+    "consolidate_history": (q.consolidate_history, X.CONSOLIDATE_HISTORY_SQL),
+    "recover_rejected_entities": (q.recover_rejected_entities, X.RECOVER_REJECTED_ENTITIES_SQL),
+    "extend_dictionary": (q.extend_dictionary, X.EXTEND_DICTIONARY_SQL),
 }
 
 

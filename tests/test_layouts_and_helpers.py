@@ -173,13 +173,14 @@ def test_date_ranges_cover_each_row_once(spark):
         dt.date(2004, 12, 31), dt.date(2005, 1, 1), dt.date(2049, 12, 31)
     ]
     assert scans.catch_all_scan(rows).count() == 3
-    assert scans.uncovered_count(rows) == 3
+    assert scans.uncovered_count(rows).first()["uncovered_rows"] == 3
 
 
 def test_id_ranges_cover_nulls_and_bounds(spark):
     rows = spark.createDataFrame([(i,) for i in [1, 2, 50, 99, 100, None]], "record_id long")
-    assert sorted(r[0] for r in scans.split_by_id(rows, "record_id", 7).collect() if r[0] is not None) == [1, 2, 50, 99, 100]
-    assert scans.split_by_id(rows, "record_id", 7).count() == 6
+    split = scans.split_scan(rows, "record_id", scans.id_ranges(rows, "record_id", 7))
+    assert sorted(r[0] for r in split.collect() if r[0] is not None) == [1, 2, 50, 99, 100]
+    assert split.count() == 6
 
 
 def test_string_helpers(spark):
