@@ -30,6 +30,24 @@ def test_links_keep_their_first_load_time_in_any_order_and_across_restarts(spark
     assert S.read_links(spark, links).count() == 4 == spark.read.parquet(links).count()
 
 
+def test_entities_stay_current_across_restarts(spark, tmp_path):
+    arrivals = [
+        ([application("r5", None, None, 1)], set()),
+        ([application("r5", "d1", "d2", 2), application("r9", "d7", None, 2)], {("r5", "d1"), ("r5", "d2"), ("r9", "d7")}),
+        # An earlier id for r5's documents, and new documents for r9.
+        ([application("r3", "d2", None, 1), application("r9", "d8", None, 3)],
+         {("r3", "d1"), ("r3", "d2"), ("r9", "d7"), ("r9", "d8")}),
+        # Now all belong together, and are too many.
+        ([application("r9", "d1", None, 4)], set()),
+    ]
+    inbox, state, mapping, progress = (str(tmp_path / x) for x in ("inbox", "state", "mapping", "progress"))
+    for rows, expected in arrivals:
+        spark.createDataFrame(rows, APPLICATIONS).coalesce(1).write.mode("append").parquet(inbox)
+        arriving = spark.readStream.schema(APPLICATIONS).parquet(inbox)
+        S.start_resolution_stream(arriving, state, mapping, progress, cap=4).awaitTermination()
+        assert set(map(tuple, S.read_mapping(spark, mapping).collect())) == expected
+
+
 def test_entity_count_stays_close_on_long_chains(spark):
     for length in (12, 40):
         links = spark.range(500 * length).select(
