@@ -233,77 +233,3 @@ def identifier_components(comp: Components) -> DataFrame:
     return splittable_join(comp.identifier_roots(), per_root, "root").select(
         "identifier", "component_id", "size", "records"
     )
-
-
-def update_components(state: DataFrame, batch_links: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Fold links into stored components: (identifier, component_id).
-
-    ``state`` holds one row per identifier with its component's least
-    identifier. Only components that share an identifier with the links are
-    re-clustered, together with the links; each such component enters as one
-    group whose members are already a star, so the loop converges fast.
-    Untouched components are carried over as they are. A record whose earlier
-    identifiers are in ``state`` must be linked to them explicitly (see
-    :func:`fold_links`).
-    """
-    batch_ids = batch_links.select("identifier").distinct()
-    touched = state.join(batch_ids, "identifier", "left_semi").select("component_id").distinct()
-    touched_state = state.join(touched, "component_id", "left_semi")
-    untouched = state.join(touched, "component_id", "left_anti")
-    graph = touched_state.select(
-        F.concat(F.lit("S:"), "component_id").alias("group"), "identifier"
-    ).unionByName(
-        batch_links.select(F.concat(F.lit("B:"), "record_id").alias("group"), "identifier")
-    ).distinct()
-    comp = link_components(graph, "group", max_rounds)
-    relabelled = comp.identifier_roots().join(comp.root_names(), "root").select(
-        "identifier", "component_id"
-    )
-    return untouched.select("identifier", "component_id").unionByName(relabelled)
-
-
-def initial_state(links: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Component state of ``links`` from scratch: (members, records)."""
-    comp = link_components(links, "record_id", max_rounds)
-    names = comp.root_names()
-    members = comp.identifier_roots().join(names, "root").select("identifier", "component_id")
-    records = comp.group_roots().join(names, "root").select("record_id", "component_id")
-    return members, records
-
-
-def fold_links(members: DataFrame, records: DataFrame, batch_links: DataFrame,
-               max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch of links into component state; returns the new (members, records).
-
-    ``members``: identifier, component_id (the component's least identifier).
-    ``records``: record_id, component_id. A batch link of a record seen before
-    is tied to the record's earlier component through that component's least
-    identifier, so all rows of a record stay in one component. The result
-    equals clustering all links from scratch; components only grow or merge.
-    """
-    known = records.join(batch_links.select("record_id").distinct(), "record_id", "left_semi")
-    graph_links = batch_links.select("record_id", "identifier").unionByName(
-        known.select("record_id", F.col("component_id").alias("identifier"))
-    ).distinct()
-    new_members = update_components(members, graph_links, max_rounds)
-    touched = members.join(graph_links.select("identifier").distinct(), "identifier", "left_semi").select(
-        "component_id"
-    ).distinct()
-    moved = (
-        members.join(touched, "component_id", "left_semi")
-        .join(new_members.withColumnRenamed("component_id", "new_id"), "identifier")
-        .select("component_id", "new_id")
-        .distinct()
-    )
-    carried = records.join(moved, "component_id").select("record_id", F.col("new_id").alias("component_id"))
-    arriving = graph_links.join(new_members, "identifier").select("record_id", "component_id")
-    new_records = records.join(touched, "component_id", "left_anti").unionByName(
-        carried.unionByName(arriving).distinct()
-    )
-    return new_members, new_records
-
-
-def component_sizes(labels: DataFrame) -> DataFrame:
-    """Add ``size``: distinct identifiers sharing the row's component_id."""
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component_id").select("identifier", "component_id", "size")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from idweave.operators import components as C
 from idweave.operators import entities as E
 from idweave.operators import history as H
+from idweave.operators import incremental as INC
 from idweave.operators import quality as Q
 from idweave.operators import records as R
 from idweave.operators import sets as SETS
@@ -539,6 +540,15 @@ def review_agreement(spark: SparkSession, table_dir: str, cap: int = CAP) -> Dat
     return agreement(E.record_entities(batch.components, cap), read_table(spark, table_dir, "match_reviews"))
 
 
+def explain_matches(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
+    """For clerks: the identifiers that join two reviewed applications of one entity."""
+    from idweave.operators.explain import explain_matches as explain
+
+    links = _links(spark, table_dir).checkpoint()
+    entities = E.record_entities(P.resolve_links(links, cap).components, cap).checkpoint()
+    return explain(read_table(spark, table_dir, "match_reviews"), entities, links)
+
+
 def resolve_across_sources(spark: SparkSession, table_dir: str, cap: int = CAP) -> DataFrame:
     """One set of entities over applications, residents and crossings."""
     from idweave.operators.analytics import cross_source_links
@@ -556,22 +566,20 @@ def incremental_components(spark: SparkSession, table_dir: str,
                            split=dt.datetime(2026, 7, 1)) -> DataFrame:
     """Components of rows loaded before ``split``, updated with the later rows' links.
 
-    The state (identifier and record memberships) is stored after the first
-    part and read back before the update, as a later run would.
+    The state is stored after the first part and read back before the update, as
+    a later run would; of the update, only the changes are written.
     """
-    apps = _apps(spark, table_dir)
-    old_links = R.explode_links(apps.where(F.col("loaded_at") < F.lit(split)))
-    new_links = R.explode_links(apps.where(~(F.col("loaded_at") < F.lit(split))))
-    members, records = C.initial_state(old_links)
-    state_dir = new_run_dir(spark, "incremental_components")
-    members.write.mode("overwrite").parquet(f"{state_dir}/members-0")
-    records.write.mode("overwrite").parquet(f"{state_dir}/records-0")
-    members, records = C.fold_links(
-        spark.read.parquet(f"{state_dir}/members-0"), spark.read.parquet(f"{state_dir}/records-0"), new_links
-    )
-    members.write.mode("overwrite").parquet(f"{state_dir}/members-1")
-    records.write.mode("overwrite").parquet(f"{state_dir}/records-1")
-    return C.component_sizes(spark.read.parquet(f"{state_dir}/members-1"))
+    links = R.explode_links(_apps(spark, table_dir).withColumn("late", ~(F.col("loaded_at") < F.lit(split))), keep=("late",))
+    old, new = (links.where(part).drop("late").checkpoint() for part in ("NOT late", "late"))
+    run = new_run_dir(spark, "incremental_components")
+
+    def stored(state: INC.ComponentState, name: str) -> INC.ComponentState:
+        for table in INC.STATE_KEYS:
+            getattr(state, table).write.parquet(f"{run}/{name}/{table}")
+        return INC.ComponentState(**{table: spark.read.parquet(f"{run}/{name}/{table}") for table in INC.STATE_KEYS})
+
+    before = stored(INC.state_changes(INC.empty_state(old), old), "before")
+    return INC.member_sizes(INC.updated_state(before, stored(INC.state_changes(before, new), "changes")))
 
 
 # ------------------------------------------------------------ estimates and learning

@@ -24,10 +24,8 @@ def stream_links(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_resolution(spark: SparkSession, table_dir: str) -> DataFrame:
     """The mapping from identifiers to entities after the last batch."""
     run = new_run_dir(spark, "stream_resolution")
-    S.start_resolution_stream(
-        arriving_applications(spark, table_dir), f"{run}/state", f"{run}/mapping", f"{run}/checkpoint"
-    ).awaitTermination()
-    return S.read_mapping(spark, f"{run}/mapping")
+    S.start_resolution_stream(arriving_applications(spark, table_dir), f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return S.read_mapping(spark, f"{run}/state")
 
 
 # What the link stream must equal once the whole table has arrived.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idweave.operators import components as C
 from idweave.operators import history as H
+from idweave.operators import incremental as I
 from idweave.operators import records as R
 from idweave.plans import resolution as P
 
@@ -200,12 +201,15 @@ def test_hub_identifiers_counts_offices_and_load_span(spark):
     ]
 
 
-def test_fold_links_keeps_a_record_whole_across_batches(spark):
-    old = links_df(spark, "1:a; 2:c d")
-    batch = links_df(spark, "1:b; 3:x; 4:d y")
-    members, records = C.initial_state(old)
-    members, records = C.fold_links(members, records, batch)
-    got = {r["identifier"]: r["component_id"] for r in members.collect()}
-    assert got == {"a": "a", "b": "a", "c": "c", "d": "c", "y": "c", "x": "x"}
-    recs = {r["record_id"]: r["component_id"] for r in records.collect()}
-    assert recs == {"1": "a", "2": "c", "3": "x", "4": "c"}
+def test_new_links_change_only_the_state_they_touch(spark):
+    old = links_df(spark, "1:a; 2:c d; 5:q; 6:m n")
+    batch = links_df(spark, "1:b; 3:x; 4:d y; 0:n b")
+    before = I.state_changes(I.empty_state(old), old)
+    changes = I.state_changes(before, batch)
+    assert sorted(map(tuple, changes.members.collect())) == [("b", "a"), ("m", "a"), ("n", "a"), ("x", "x"), ("y", "c")]
+    after = I.updated_state(before, changes)
+    got = {r["identifier"]: r["component_id"] for r in after.members.collect()}
+    assert got == {"a": "a", "b": "a", "m": "a", "n": "a", "c": "c", "d": "c", "y": "c", "x": "x", "q": "q"}
+    records = {r["record_id"]: r["component_id"] for r in after.records.collect()}
+    assert records == {"0": "a", "1": "a", "2": "c", "3": "x", "4": "c", "5": "q", "6": "a"}
+    assert as_spec(I.member_entities(after, 4)) == ["2:c d y", "3:x", "5:q"]

@@ -40,12 +40,12 @@ def test_entities_stay_current_across_restarts(spark, tmp_path):
         # Now all belong together, and are too many.
         ([application("r9", "d1", None, 4)], set()),
     ]
-    inbox, state, mapping, progress = (str(tmp_path / x) for x in ("inbox", "state", "mapping", "progress"))
+    inbox, state, progress = (str(tmp_path / x) for x in ("inbox", "state", "progress"))
     for rows, expected in arrivals:
         spark.createDataFrame(rows, APPLICATIONS).coalesce(1).write.mode("append").parquet(inbox)
         arriving = spark.readStream.schema(APPLICATIONS).parquet(inbox)
-        S.start_resolution_stream(arriving, state, mapping, progress, cap=4).awaitTermination()
-        assert set(map(tuple, S.read_mapping(spark, mapping).collect())) == expected
+        S.start_resolution_stream(arriving, state, progress).awaitTermination()
+        assert sorted(map(tuple, S.read_mapping(spark, state, cap=4).collect())) == sorted(expected)
 
 
 def test_entity_count_stays_close_on_long_chains(spark):
