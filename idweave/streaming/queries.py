@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.session import new_run_dir
-from idweave.sources.tables import APPLICATIONS
+from idweave.sources.tables import APPLICATIONS, table_path
 from idweave.streaming import resolution as S
 
 
 def arriving_applications(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The applications file of a table folder as a stream of rows."""
-    return spark.readStream.schema(APPLICATIONS).option("pathGlobFilter", "applications*.parquet").parquet(table_dir)
+    """The applications of a table folder as a stream of rows.
+
+    A stream reads folders only: a table that is one file is picked out of its
+    folder by name, and one that is a folder of files is read whole.
+    """
+    stream = spark.readStream.schema(APPLICATIONS)
+    path = table_path(table_dir, "applications")
+    if _is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", "applications*.parquet").parquet(table_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
 def stream_links(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Streams with rows out of order and restarts, hot keys in joins, and bounded estimates."""
 
 import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from idweave.operators import approx
 from idweave.operators import components as C
+from idweave.plans import queries
 from idweave.sources.tables import APPLICATIONS
+from idweave.streaming import queries as streams
 from idweave.streaming import resolution as S
 
 
@@ -48,6 +52,22 @@ def test_entities_stay_current_across_restarts(spark, tmp_path):
         assert sorted(map(tuple, S.read_mapping(spark, state, cap=4).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("files", [0, 1, 5])
+def test_streams_read_tables_of_one_file_and_folders_of_files(spark, tmp_path, files):
+    rows = [application(f"r{i}", f"d{i}", f"d{i + 1}" if i % 4 else None, 1 + i) for i in range(20)]
+    table = tmp_path / "applications.parquet"
+    applications = spark.createDataFrame(rows, APPLICATIONS).repartition(files or 1)
+    if files:
+        applications.write.parquet(str(table))
+    else:  # the table is a file itself
+        applications.write.parquet(str(tmp_path / "made"))
+        shutil.copy(next((tmp_path / "made").glob("part-*.parquet")), table)
+    links = {(r["record_id"], r["identifier"]) for r in streams.stream_links(spark, str(tmp_path)).collect()}
+    assert links == {(r[0], d) for r in rows for d in (r[5], r[6]) if d}
+    entities = {r["identifier"]: r["entity_id"] for r in streams.stream_resolution(spark, str(tmp_path)).collect()}
+    assert entities == {r["identifier"]: r["entity_id"] for r in queries.resolve_batch(spark, str(tmp_path)).collect()} != {}
+
+
 def test_entity_count_stays_close_on_long_chains(spark):
     for length in (12, 40):
         links = spark.range(500 * length).select(
