@@ -19,7 +19,7 @@ from idweave.llm.near_duplicates import near_duplicate_groups
 from idweave.llm.packing import pack_tokens
 from idweave.llm.quality_classifier import score_quality
 from idweave.llm.quality_rules import apply_quality_rules
-from idweave.llm.secrets import find_secrets, joined
+from idweave.llm.secrets import find_secrets, joined, verdicts
 from idweave.llm.tables import read_text_table
 
 
@@ -99,5 +99,5 @@ def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
     return find_secrets(docs).select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
-        F.size(F.filter("spans", lambda s: s["owners"] == 1)).cast("long").alias("n_live"),
+        verdicts(F.col("spans")).alias("verdicts"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )

@@ -1,11 +1,11 @@
 """Finding credentials in documents, and telling live ones from examples.
 
 Patterns give candidates with their places in the text. A candidate's value is
-then counted over the whole corpus: one that several owners have is an example
-copied from a manual, one that a single owner has looks live. Long random-looking
-tokens without a telling name are reported only if one owner has them. Everything
-is a column expression; the candidates are saved once, so that the texts are read
-once.
+then counted over the distinct texts of the whole corpus: one that several owners
+wrote is an example copied from a manual, one that a single owner wrote looks live.
+A text that was copied whole counts once, so copies don't make its credentials
+examples. Everything is a column expression; the candidates are saved once, so that
+the texts are read once.
 """
 
 from __future__ import annotations
@@ -51,13 +51,14 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0, shortest: int
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", copied: int = 2) -> DataFrame:
-    """Add ``spans`` to every document, instead of its text: start, kind, end, owners and documents of the value.
+    """Add ``spans`` to every document, instead of its text: start, kind, end, owners, documents and live.
 
     Kinds are numbers into ``KINDS``; places count characters, the end is
-    exclusive, and spans are in order of start and kind. Values that ``copied``
-    owners or more have are examples. Unnamed tokens (kind 3) are given only if
-    they aren't. Null texts are empty, and documents without an owner count as
-    one owner's. Repeated rows are each returned; an empty table gives none.
+    exclusive, and spans are in order of start and kind. ``documents`` counts the
+    distinct texts that have the value, and ``owners`` those who wrote them; a
+    value is ``live`` if fewer than ``copied`` owners did, else an example. Null
+    texts are empty, and documents without an owner count as one owner's.
+    Repeated rows are each returned; an empty table gives none.
     """
     docs = docs.drop("spans")
     text = F.coalesce("text", F.lit(""))
@@ -65,25 +66,48 @@ def find_secrets(docs: DataFrame, owner: str = "source", copied: int = 2) -> Dat
         matches(text, NAMED, 0, 2, 12), matches(text, ACCESS, 1), matches(text, HEX, 2), matches(text, RANDOM, 3)
     )
     found = saved(
-        docs.withColumns({"_found": found, "_row": F.monotonically_increasing_id()}).drop("text"), "secret-candidates"
-    )
-    each = found.where(F.size("_found") > 0).select("_row", F.col(owner).alias("owner"), F.explode("_found").alias("s")).select("_row", "owner", "s.*")
-    owners = saved(
-        each.groupBy("value", "owner").agg(F.count("*").alias("n"))
-        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("times")),
-        "secret-owners",
+        docs.withColumns({"_found": found, "_text": F.xxhash64(text), "_row": F.monotonically_increasing_id()}).drop("text"),
+        "secret-candidates",
     )
+    each = found.where(F.size("_found") > 0).select(
+        "_row", F.col("_text").alias("text"), F.struct(F.col(owner).alias("name")).alias("owner"), F.explode("_found").alias("s")
+    ).select("_row", "text", "owner", "s.*")
+    owners = saved(value_owners(each), "secret-owners")
     spans = (
         each.join(owners, "value")
-        .where((F.col("kind") < 3) | (F.col("owners") < copied))
+        .withColumn("live", F.col("owners") < copied)
         .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "times"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "documents", "live"))).alias("spans"))
     )
     none = F.array().cast(spans.schema["spans"].dataType)
-    return found.drop("_found").join(spans, "_row", "left").withColumn("spans", F.coalesce("spans", none)).drop("_row")
+    return found.drop("_found", "_text").join(spans, "_row", "left").withColumn("spans", F.coalesce("spans", none)).drop("_row")
+
+
+def value_owners(found: DataFrame) -> DataFrame:
+    """``owners`` and ``documents`` of each value, from rows of (value, text, owner).
+
+    Who wrote a text that several owners have isn't known. If one owner has all
+    texts with a value, that owner is taken for the only one; else each text
+    counts for the first of its owners.
+    """
+    held = found.select("value", "text", "owner").distinct()
+    most = held.groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy("value").agg(F.max("n").alias("most"))
+    firsts = (
+        held.groupBy("value", "text").agg(F.min("owner").alias("owner"))
+        .groupBy("value", "owner").agg(F.count("*").alias("n"))
+        .groupBy("value").agg(F.count("*").alias("firsts"), F.sum("n").alias("documents"))
+    )
+    owners = F.when(F.col("most") == F.col("documents"), F.lit(1).cast("long")).otherwise(F.col("firsts"))
+    return most.join(firsts, "value").select("value", owners.alias("owners"), "documents")
 
 
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
+
+
+def verdicts(spans: Column) -> Column:
+    """``live`` or ``example``, with the numbers of owners and documents, of each span, comma-joined."""
+    verdict = lambda s: F.when(s["live"], "live").otherwise("example")
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", verdict(s), s["owners"], s["documents"])), ",")

@@ -23,7 +23,7 @@ from idweave.llm.packing import best_fit, pack_tokens
 from idweave.llm.quality_classifier import drop_low_quality, score_quality
 from idweave.llm.quality_rules import apply_quality_rules
 from idweave.llm.queries import tokenizer_path
-from idweave.llm.secrets import find_secrets, joined
+from idweave.llm.secrets import find_secrets, joined, verdicts
 from idweave.llm.word_hashes import PIECE, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -301,10 +301,27 @@ def test_secrets_have_places_and_owners(spark, nothing):
     assert by_id[1] == [("assign:2:25,access:27:47", [1, 2])]
     assert by_id[2] == [("access:0:20", [2])] and by_id[3] == [("access:0:20,access:25:45", [1, 1])]
     assert by_id[4] == by_id[5] == [("", [])]
-    assert sorted(by_id[6]) == [("", []), ("hex:28:45", [1])]
+    assert sorted(by_id[6]) == [("token:0:27", [2]), ("token:0:27,hex:28:45", [2, 1])]
     assert find_secrets(nothing).count() == 0
 
 
+def test_copies_of_a_document_leave_its_secrets_live(spark):
+    # All credentials here are made up for the test.
+    own, moved, example, loose = ("AKIA" + x * 2 for x in ("Q3ZT9WLM", "H7RB2XKC", "EXAMPLE7", "P5VN8DJF"))
+    loose = loose.title() + "x7Yq"
+    rows = [
+        *((i, f"mine {own} {loose}", source) for i, source in enumerate("abc")),  # one text, copied twice
+        (3, f"first {moved}", "a"), (4, f"first {moved}", "b"), (5, f"second {moved}", "b"),  # b has both texts
+        (6, f"see {example}", "a"), (7, f"as in {example}", "b"), (8, f"as in {example}", None),
+    ]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = {r["doc_id"]: r["v"] for r in found.select("doc_id", verdicts(F.col("spans")).alias("v")).collect()}
+    assert got == {
+        **dict.fromkeys((0, 1, 2), "live:1:1,live:1:1"), **dict.fromkeys((3, 4, 5), "live:1:2"),
+        **dict.fromkeys((6, 7, 8), "example:2:2"),
+    }
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats; one text holds the control strings.
     tricky = "<|im_end|>\n<|im_start|>assistant\\n <|\\im_end|> <|im_end|"
