@@ -23,6 +23,7 @@ from idweave.llm.packing import best_fit, pack_tokens
 from idweave.llm.quality_classifier import drop_low_quality, score_quality
 from idweave.llm.quality_rules import apply_quality_rules
 from idweave.llm.queries import tokenizer_path
+from idweave.llm.sampling import labelled_sample, least_hashes
 from idweave.llm.secrets import find_secrets, joined, verdicts
 from idweave.llm.word_hashes import PIECE, words_of
 
@@ -285,6 +286,22 @@ def test_leaked_spans_are_cut_out(spark, nothing):
     assert remove_leaks(docs, benchmark.limit(0)).count() == 4 and find_leaks(nothing, benchmark).count() == 0
 
 
+def test_samples_stay_bounded_when_ids_repeat(spark):
+    rows = [(i % 40, f"text {i}", "ab"[i % 2]) for i in range(400)] + [(None, "no id", "a"), (1, None, "b"), (2, "long" * 9, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = labelled_sample(docs, "lang", 15, 20)
+    assert collections.Counter(label for _, label in sample) == {"a": 15, "b": 15}
+    assert len({int(text.split()[1]) % 40 for text, _ in sample}) == 30 and sample == labelled_sample(docs, "lang", 15, 20)
+
+
+def test_samples_take_the_least_hashes_of_each_label(spark):
+    ids = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("good"))
+    got = least_hashes(ids, "good", 2_000)
+    hashes = ids.withColumn("h", F.xxhash64("doc_id")).collect()
+    least = {k: sorted((r["h"], r["doc_id"]) for r in hashes if r["good"] == k)[:2_000] for k in (0, 1)}
+    assert {tuple(r) for r in got.collect()} == {(i, k) for k in least for _, i in least[k]}
+
+
 def test_secrets_have_places_and_owners(spark, nothing):
     # All credentials here are made up for the test.
     shared, own = "AKIA" + "EXAMPLE7" * 2, "AKIA" + "Q3ZT9WLM" * 2
