@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.session import new_run_dir
-from idweave.sources.tables import APPLICATIONS, table_path
+from idweave.sources.tables import APPLICATIONS, read_table, table_path
 from idweave.streaming import resolution as S
 
 
@@ -13,12 +15,15 @@ def arriving_applications(spark: SparkSession, table_dir: str) -> DataFrame:
     """The applications of a table folder as a stream of rows.
 
     A stream reads folders only: a table that is one file is picked out of its
-    folder by name, and one that is a folder of files is read whole.
+    folder by name, and one that is a folder of files is read whole. Its files come
+    in batches, about as many as each has files: every batch also reads the state
+    so far, so one batch for each file would cost too much on large tables.
     """
     stream = spark.readStream.schema(APPLICATIONS)
     path = table_path(table_dir, "applications")
     if _is_folder(spark, path):
-        return stream.parquet(path)
+        files = len(read_table(spark, table_dir, "applications").inputFiles())
+        return stream.option("maxFilesPerTrigger", max(1, math.isqrt(files))).parquet(path)
     return stream.option("pathGlobFilter", "applications*.parquet").parquet(table_dir)
 
 

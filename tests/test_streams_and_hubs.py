@@ -68,6 +68,14 @@ def test_streams_read_tables_of_one_file_and_folders_of_files(spark, tmp_path, f
     assert entities == {r["identifier"]: r["entity_id"] for r in queries.resolve_batch(spark, str(tmp_path)).collect()} != {}
 
 
+def test_tables_of_several_files_arrive_in_several_batches(spark, tmp_path):
+    rows = [application(f"r{i}", f"d{i}", None, 1) for i in range(20)]
+    spark.createDataFrame(rows, APPLICATIONS).repartition(5).write.parquet(str(tmp_path / "applications.parquet"))
+    links = str(tmp_path / "links")
+    S.start_link_stream(streams.arriving_applications(spark, str(tmp_path)), links, str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(links).select("batch_id").distinct().count() == 3
+
+
 def test_entity_count_stays_close_on_long_chains(spark):
     for length in (12, 40):
         links = spark.range(500 * length).select(
