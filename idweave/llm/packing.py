@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 # How the text is split before byte pairs are merged, as the rank files were trained.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_TOKENS = 2_000_000
+# The split pattern can't take runs of some hundred thousand blanks at once.
+LONG_BLANK = re.compile(r"\s{10000}")
 
 
 @cache
@@ -32,6 +35,15 @@ def load_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_whole(encoding, text: str) -> np.ndarray:
+    """The token ids of a text of any kind and length; they decode to it.
+
+    Very long runs of white space are encoded piece by piece.
+    """
+    cuts = [0, *(m.end() for m in LONG_BLANK.finditer(text)), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
+
+
 class FreeLengths:
     """The rows with each free length, and a segment tree that finds the least one that suffices."""
 
@@ -122,7 +134,7 @@ def pack_tokens(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFram
         pieces, size = [], 0
         for batch in batches:
             for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end)
+                found = np.append(encode_whole(encoding, text.as_py() or ""), end)
                 pieces += [(name, i, found[i : i + length]) for i in range(0, len(found), length)]
                 size += len(found)
                 if size >= GROUP_TOKENS:

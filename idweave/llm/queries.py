@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from idweave.llm.decontamination import find_leaks
 from idweave.llm.language_id import identify_languages
 from idweave.llm.line_dedup import drop_shared_lines, index_lines
+from idweave.llm.lm_scoring import score_texts
 from idweave.llm.mixing import draw_mix
 from idweave.llm.near_duplicates import near_duplicate_groups
 from idweave.llm.packing import pack_tokens
@@ -101,3 +102,11 @@ def document_secrets(spark: SparkSession, table_dir: str) -> DataFrame:
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
         verdicts(F.col("spans")).alias("verdicts"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def text_probabilities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How probable each document is to a language model learned from four fifths of them."""
+    docs = read_text_table(spark, table_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, tokenizer_path(), training=id_bucket(5) != 1).select(
+        "doc_id", (id_bucket(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
