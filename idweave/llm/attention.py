@@ -7,6 +7,8 @@ that a prediction weighs 64 alternatives instead of 1024.
 
 A text is read in overlapping windows. Each predicts ``STEP`` symbols, and the first of
 them still sees the ``BEFORE`` symbols before it, so every symbol is predicted once.
+Matrices are multiplied window by window or group by group: for such small ones the
+linear algebra library starts no threads of its own, which a Spark task has no cores for.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _DISTANCE = np.maximum(_BACK, 0)
 _VISIBLE = (_BACK >= 0).astype(np.float32)
 _LARGEST = 4.0  # of a part of a query or key; with this and _HIGHEST no exponential overflows
 _HIGHEST = 60.0
+#: Sums the weights of groups and of members.
+_HALVES = np.repeat(np.eye(2, dtype=np.float32), [GROUPS, MEMBERS], axis=0)
 
 Weights = dict[str, np.ndarray]
 
@@ -84,6 +88,11 @@ def _flat(x: np.ndarray) -> np.ndarray:
     return x.reshape(-1, x.shape[-1])
 
 
+def _outer(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The sum of x.T @ y over all windows."""
+    return (x.transpose(0, 2, 1) @ y).sum(0)
+
+
 def _attend(w: Weights, reads: np.ndarray):
     """All steps from the symbols of the windows to the state of each predicting place."""
     x = w["embed"][reads]
@@ -104,21 +113,23 @@ def _attend(w: Weights, reads: np.ndarray):
     return g, (x, here, raw_q, raw_k, q, k, v, a, total, mixed, h, up)
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    np.minimum(scores, _HIGHEST, out=scores)
-    scores -= np.log(np.exp(scores) @ np.ones((scores.shape[1], 1), scores.dtype))
-    return scores
-
-
 def _predict(w: Weights, g: np.ndarray, groups: np.ndarray):
-    """Log shares of all groups, and of the members of each row's own group; rows are sorted by group."""
+    """Weights of all groups and then of the members of each row's own group, and the two sums of each row.
+
+    Rows are sorted by group. The last two results are the borders of the groups among
+    the rows and the matrix of each group.
+    """
     cuts = np.searchsorted(groups, np.arange(GROUPS + 1))
-    members = np.empty((len(g), MEMBERS), g.dtype)
-    for i in range(GROUPS):
-        rows = slice(cuts[i], cuts[i + 1])
-        np.matmul(g[rows], w["member"][i], out=members[rows])
-    members += w["member_bias"][groups]
-    return _log_softmax(g @ w["group"] + w["group_bias"]), _log_softmax(members), cuts
+    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+    both = np.concatenate([np.broadcast_to(w["group"], (GROUPS, WIDTH, GROUPS)), w["member"]], 2)
+    scores, sums = np.empty((len(g), GROUPS + MEMBERS), g.dtype), np.empty((len(g), 2), g.dtype)
+    for rows, matrix in zip(parts, both):
+        np.matmul(g[rows], matrix, out=scores[rows])
+    scores += np.concatenate([np.broadcast_to(w["group_bias"], (GROUPS, GROUPS)), w["member_bias"]], 1)[groups]
+    np.exp(np.minimum(scores, _HIGHEST, out=scores), out=scores)
+    for rows in parts:
+        np.matmul(scores[rows], _HALVES.astype(g.dtype, copy=False), out=sums[rows])
+    return scores, sums, parts, both
 
 
 def _by_group(wanted: np.ndarray) -> np.ndarray:
@@ -127,7 +138,7 @@ def _by_group(wanted: np.ndarray) -> np.ndarray:
     return used[np.argsort((wanted[used] // MEMBERS).astype(np.uint8), kind="stable")]
 
 
-def log_shares(w: Weights, symbols: np.ndarray, borders: np.ndarray, start: int, batch: int = 96) -> np.ndarray:
+def log_shares(w: Weights, symbols: np.ndarray, borders: np.ndarray, start: int, batch: int = 40) -> np.ndarray:
     """The natural log probability of each symbol, given those before it in its text."""
     out = np.zeros(len(symbols), np.float32)
     reads, targets = windows(symbols, borders, start)
@@ -136,9 +147,10 @@ def log_shares(w: Weights, symbols: np.ndarray, borders: np.ndarray, start: int,
         wanted = np.where(t >= 0, symbols[t], -1)
         rows = _by_group(wanted)
         group, member = np.divmod(wanted[rows], MEMBERS)
-        groups, members, _ = _predict(w, _attend(w, reads[i : i + batch])[0][rows], group)
+        likes, sums, _, _ = _predict(w, _attend(w, reads[i : i + batch])[0][rows], group)
         each = np.arange(len(rows))
-        out[t[rows]] = groups[each, group] + members[each, member]
+        shares = np.stack([likes[each, group], likes[each, GROUPS + member]], 1) / sums
+        out[t[rows]] = np.log(np.maximum(shares, 1e-30)).sum(1)
     return out
 
 
@@ -148,30 +160,28 @@ def gradients(w: Weights, reads: np.ndarray, wanted: np.ndarray) -> tuple[float,
     wanted = wanted.ravel()
     rows = _by_group(wanted)
     group, member = np.divmod(wanted[rows], MEMBERS)
-    groups, members, cuts = _predict(w, g[rows], group)
+    likes, sums, parts, both = _predict(w, g[rows], group)
     each, n = np.arange(len(rows)), max(len(rows), 1)
-    loss = -float((groups[each, group] + members[each, member]).sum()) / n
-    dgroups, dmembers = np.exp(groups), np.exp(members)
-    dgroups[each, group] -= 1
-    dmembers[each, member] -= 1
-    dgroups /= n
-    dmembers /= n
-    d = {"group": g[rows].T @ dgroups, "group_bias": dgroups.sum(0)}
-    d["member"], d["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-    drows = dgroups @ w["group"].T
-    for i in range(GROUPS):
-        own = slice(cuts[i], cuts[i + 1])
-        d["member"][i] = g[rows[own]].T @ dmembers[own]
-        d["member_bias"][i] = dmembers[own].sum(0)
-        drows[own] += dmembers[own] @ w["member"][i].T
+    slopes = likes / np.repeat(sums, [GROUPS, MEMBERS], axis=1)
+    loss = -float(np.log(np.maximum(slopes[each, group] * slopes[each, GROUPS + member], 1e-30)).sum()) / n
+    slopes[each, group] -= 1
+    slopes[each, GROUPS + member] -= 1
+    slopes /= n
+    drows, dboth, dbias = np.empty_like(g[rows]), np.empty_like(both), np.empty((GROUPS, GROUPS + MEMBERS), g.dtype)
+    for i, own in enumerate(parts):
+        dboth[i] = g[rows[own]].T @ slopes[own]
+        dbias[i] = slopes[own].sum(0)
+        drows[own] = slopes[own] @ both[i].T
+    d = {"group": dboth[:, :, :GROUPS].sum(0), "group_bias": dbias[:, :GROUPS].sum(0)}
+    d["member"], d["member_bias"] = dboth[:, :, GROUPS:], dbias[:, GROUPS:]
     dg = np.zeros_like(g)
     dg[rows] = drows
     dg = dg.reshape(h.shape)
-    d["down"] = _flat(up).T @ _flat(dg)
+    d["down"] = _outer(up, dg)
     dup = (dg @ w["down"].T) * (up > 0)
-    d["up"] = _flat(h).T @ _flat(dup)
+    d["up"] = _outer(h, dup)
     dh = dg + dup @ w["up"].T
-    d["join"] = _flat(mixed).T @ _flat(dh)
+    d["join"] = _outer(mixed, dh)
     dmixed = _split(dh @ w["join"].T)
     a = a * (v[..., -1][:, :, None, :] / total)
     dv = _merge(a.transpose(0, 1, 3, 2) @ dmixed)
@@ -181,7 +191,7 @@ def gradients(w: Weights, reads: np.ndarray, wanted: np.ndarray) -> tuple[float,
     da *= np.float32(_HEAD**-0.5)
     dq = _merge(da @ k) * (np.abs(raw_q) < _LARGEST)
     dk = _merge(da.transpose(0, 1, 3, 2) @ q) * (np.abs(raw_k) < _LARGEST)
-    d["query"], d["key"], d["value"] = _flat(here).T @ _flat(dq), _flat(x).T @ _flat(dk), _flat(x).T @ _flat(dv)
+    d["query"], d["key"], d["value"] = _outer(here, dq), _outer(x, dk), _outer(x, dv)
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, BEFORE:] += dh + dq @ w["query"].T
     d["embed"] = np.zeros_like(w["embed"])
