@@ -18,6 +18,7 @@ from idweave.llm.lm_scoring import score_texts
 from idweave.llm.mixing import draw_mix
 from idweave.llm.near_duplicates import near_duplicate_groups
 from idweave.llm.packing import pack_tokens
+from idweave.llm.phrases import mine_collocations
 from idweave.llm.quality_classifier import score_quality
 from idweave.llm.quality_rules import apply_quality_rules
 from idweave.llm.secrets import find_secrets, joined, verdicts
@@ -110,3 +111,9 @@ def text_probabilities(spark: SparkSession, table_dir: str) -> DataFrame:
     return score_texts(docs, tokenizer_path(), training=id_bucket(5) != 1).select(
         "doc_id", (id_bucket(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    docs = read_text_table(spark, table_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    return mine_collocations(docs)
