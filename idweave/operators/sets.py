@@ -28,17 +28,18 @@ def set_fingerprint(ids: str | F.Column = "identifiers") -> F.Column:
 def identifier_neighbourhoods(sets: DataFrame, ids_col: str = "identifiers") -> DataFrame:
     """Per identifier, the union of all sets that contain it, itself included.
 
-    Sets are numbered, exploded to (set, member) links, and joined with
-    themselves on the set number, so the pairs grow with the sum of squared
-    set sizes, not with the number of sets sharing an identifier. Pairs are
+    Sets that repeat count once. They are numbered and saved, exploded to (set, member)
+    links, and joined with themselves on the set number, so the pairs grow with the sum
+    of squared set sizes, not with the number of sets sharing an identifier. Pairs are
     deduplicated (partially, map side) before the members are gathered.
     The output row of an identifier held by many sets is as large as its
     neighbourhood; that is the result asked for.
     """
-    numbered = sets.select(F.monotonically_increasing_id().alias("_set"), F.array_distinct(ids_col).alias("_ids"))
-    links = numbered.select("_set", F.explode("_ids").alias("identifier"))
+    # The numbers depend on the task layout: both sides of the join read the saved ones.
+    numbered = dedupe_sets(sets, ids_col).select(F.monotonically_increasing_id().alias("set_no"), "identifiers").checkpoint()
+    links = numbered.select("set_no", F.explode("identifiers").alias("identifier"))
     pairs = (
-        links.join(links.withColumnRenamed("identifier", "neighbour"), "_set")
+        links.join(links.withColumnRenamed("identifier", "neighbour"), "set_no")
         .select("identifier", "neighbour")
         .distinct()
     )

@@ -113,3 +113,10 @@ def table_path(table_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``table_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(table_dir, name))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()

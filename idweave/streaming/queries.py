@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.session import new_run_dir
-from idweave.sources.tables import APPLICATIONS, read_table, table_path
+from idweave.sources.tables import APPLICATIONS, is_folder, read_table, table_path
 from idweave.streaming import resolution as S
+from idweave.streaming import versions as V
 
 
 def arriving_applications(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -21,19 +22,12 @@ def arriving_applications(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     stream = spark.readStream.schema(APPLICATIONS)
     path = table_path(table_dir, "applications")
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         files = len(read_table(spark, table_dir, "applications").inputFiles())
         return stream.option("maxFilesPerTrigger", max(1, math.isqrt(files))).parquet(path)
     return stream.option("pathGlobFilter", "applications*.parquet").parquet(table_dir)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, in any store that Spark can read."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return store.exists(place) and store.getFileStatus(place).isDirectory()
-
-
 def stream_links(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each (record, identifier) link once, with the time it was first loaded."""
     run = new_run_dir(spark, "stream_links")
@@ -48,6 +42,22 @@ def stream_resolution(spark: SparkSession, table_dir: str) -> DataFrame:
     return S.read_mapping(spark, f"{run}/state")
 
 
+def stream_current_applications(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version of each application, with the time until which it was valid."""
+    run = new_run_dir(spark, "stream_current_applications")
+    V.start_version_stream(arriving_applications(spark, table_dir), f"{run}/versions", f"{run}/checkpoint").awaitTermination()
+    return V.read_versions(spark, f"{run}/versions")
+
+
+CURRENT_APPLICATIONS_SQL = """
+SELECT record_id, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_until, * EXCLUDE (record_id)
+FROM (SELECT DISTINCT record_id, accepted_on, category, id_a, id_b, held_id, issued_id, outcome, office_code, loaded_at, remarks
+      FROM applications)
+WINDOW w AS (PARTITION BY record_id ORDER BY loaded_at NULLS FIRST, accepted_on NULLS FIRST, category NULLS FIRST,
+             id_a NULLS FIRST, id_b NULLS FIRST, held_id NULLS FIRST, issued_id NULLS FIRST, outcome NULLS FIRST,
+             office_code NULLS FIRST, remarks NULLS FIRST)
+"""
+
 # What the link stream must equal once the whole table has arrived.
 FIRST_LINKS_SQL = r"""
 SELECT record_id, identifier, min(loaded_at) AS first_loaded

@@ -6,6 +6,8 @@ import duckdb
 
 from idweave.plans import expected_sql as X
 from idweave.plans import queries as q
+from idweave.plans import upkeep as u
+from idweave.streaming import queries as streams
 
 CASES = {
     "extract_identifiers": (q.extract_identifiers, X.EXTRACT_IDENTIFIERS_SQL),
@@ -71,6 +73,13 @@ CASES = {
     "consolidate_history": (q.consolidate_history, X.CONSOLIDATE_HISTORY_SQL),
     "recover_rejected_entities": (q.recover_rejected_entities, X.RECOVER_REJECTED_ENTITIES_SQL),
     "extend_dictionary": (q.extend_dictionary, X.EXTEND_DICTIONARY_SQL),
+    "erase_records": (u.erase_records, u.ERASE_RECORDS_SQL),
+    "stream_current_applications": (streams.stream_current_applications, streams.CURRENT_APPLICATIONS_SQL),
+    "border_stays": (u.border_stays, u.BORDER_STAYS_SQL),
+    "ownership_periods": (u.ownership_periods, u.OWNERSHIP_PERIODS_SQL),
+    "office_load_quantiles": (u.office_load_quantiles, u.OFFICE_LOAD_QUANTILES_SQL),
+    "exit_alerts": (u.exit_alerts, u.EXIT_ALERTS_SQL),
+    "borrowed_documents": (u.borrowed_documents, u.BORROWED_DOCUMENTS_SQL),
 }
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from idweave.operators import approx
 from idweave.operators import components as C
+from idweave.operators.sets import identifier_neighbourhoods
 from idweave.plans import queries
 from idweave.sources.tables import APPLICATIONS
 from idweave.streaming import queries as streams
 from idweave.streaming import resolution as S
+from idweave.streaming import versions as V
 
 
 def application(record, held, issued, day):
@@ -111,3 +113,28 @@ def test_joins_of_a_hub_are_split(spark):
     finally:
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_versions_take_their_place_when_they_arrive_late(spark, tmp_path):
+    arrivals = [
+        [application("r1", "d1", None, 5), application("r2", "d3", None, 3)],
+        [application("r1", "d1", None, 5), application("r1", "d2", None, 9)],  # a repeated row, and a newer version
+        [application("r1", "d0", None, 2), application("r1", None, None, 9)],  # a late row, and one of equal load time
+    ]
+    inbox, table, progress = (str(tmp_path / x) for x in ("inbox", "versions", "progress"))
+    for rows in arrivals:  # each run stops when it has read what is there
+        spark.createDataFrame(rows, APPLICATIONS).coalesce(1).write.mode("append").parquet(inbox)
+        arriving = spark.readStream.schema(APPLICATIONS).parquet(inbox)
+        V.start_version_stream(arriving, table, progress).awaitTermination()
+    V.start_version_stream(spark.readStream.schema(APPLICATIONS).parquet(inbox), table, progress).awaitTermination()
+    day = lambda t: t and t.day
+    found = sorted((r.record_id, r.version, r.held_id, r.loaded_at.day, day(r.valid_until)) for r in V.read_versions(spark, table).collect())
+    assert found == [
+        ("r1", 1, "d0", 2, 5), ("r1", 2, "d1", 5, 9), ("r1", 3, None, 9, 9), ("r1", 4, "d2", 9, None), ("r2", 1, "d3", 3, None),
+    ]
+
+
+def test_repeated_sets_do_not_multiply_neighbours(spark):
+    sets = spark.createDataFrame([(["a", "b"],), (["b", "a", "a"],), (["b", "c"],)] * 50, "identifiers array<string>")
+    found = {r.identifier: (r.neighbours, r.size) for r in identifier_neighbourhoods(sets).collect()}
+    assert found == {"a": (["a", "b"], 2), "b": (["a", "b", "c"], 3), "c": (["b", "c"], 2)}
