@@ -110,6 +110,7 @@ def identify_languages(
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "text"]
+    has_letters = max(docs.columns, key=len) + "_"  # no column has this name
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -119,7 +120,7 @@ def identify_languages(
                 for start in range(0, whole.num_rows, 512):
                     part = whole.slice(start, 512)
                     best, share = model.predict([x or "" for x in part.column("text").to_pylist()])
-                    none = ~part.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
+                    none = ~part.column(has_letters).to_numpy(zero_copy_only=False).astype(bool)
                     best[none], share[none] = len(names) - 1, 0
                     yield pa.RecordBatch.from_arrays(
                         [*(part.column(c) for c in kept), pa.array(names[best], pa.string()), pa.array(share.astype(float))],
@@ -128,4 +129,4 @@ def identify_languages(
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_letters", letters).mapInArrow(score, f"{fields}, lang_pred string, score double")
+    return docs.withColumn(has_letters, letters).mapInArrow(score, f"{fields}, lang_pred string, score double")

@@ -25,8 +25,8 @@ from idweave.llm.tables import BLANKS, saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARD_KEYS = 250_000
-#: Filters of more bytes than this stay out of the tasks' memory; the exact join then gets all lines.
-FILTER_BYTES = 64 << 20
+#: Each shard's lines go to so many tasks, each with a copy of its filter, as one line may fill a third of a shard.
+COPIES = 32
 KEY = ["hi", "lo"]
 
 
@@ -49,7 +49,9 @@ def row_key() -> Column:
 
 
 def long_lines(docs: DataFrame, shortest: int) -> DataFrame:
-    lines = docs.select(row_key().alias("doc_row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # The key is worked out before the text is split, not again for each line.
+    lines = docs.select(row_key().alias("doc_row"), "doc_id", F.split("text", "\n").alias("lines"))
+    lines = lines.select("doc_row", "doc_id", F.posexplode("lines").alias("place", "line"))
     lines = lines.withColumn("line", line_key("line")).where(F.length("line") >= shortest)
     return lines.select("doc_row", "doc_id", "place", F.xxhash64("line").alias("hi"), F.xxhash64(F.lit(1), "line").alias("lo"))
 
@@ -133,24 +135,33 @@ def remove_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
 
 
 def _maybe_shared(index: LineIndex) -> DataFrame:
-    """The lines that pass the filters: all shared ones and a few others."""
-    size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    if size > FILTER_BYTES:
-        return index.lines
-    filters = {r["shard"]: r["filter"] for r in index.filters.collect()}
-    shared, shards = index.lines.sparkSession.sparkContext.broadcast(filters), index.shards
+    """The lines that pass the filters: all shared ones and a few others.
+
+    Each task gets the lines of some shards, in order, with each shard's filter before
+    its lines, so it holds one filter at a time.
+    """
+    lines = index.lines.select("*", _shard(index.shards).alias("shard"), F.pmod("doc_row", F.lit(COPIES)).cast("int").alias("copy"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy")
+    both = lines.unionByName(index.filters.select("shard", "filter", copies), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: CuckooFilter.from_bytes(bytes(x)) for shard, x in shared.value.items()}
+        shard, known = None, None
         for batch in batches:
-            hi, lo = (batch.column(c).to_numpy() for c in KEY)
-            keep = np.zeros(len(hi), dtype=bool)
-            for shard, known in filters.items():
-                at = np.flatnonzero(np.mod(lo, shards) == shard)
-                keep[at] = known.contains(hi[at])
-            yield batch.filter(pa.array(keep))
-
-    return index.lines.mapInArrow(run, index.lines.schema)
+            shards, filters = batch.column("shard").to_numpy(), batch.column("filter")
+            cuts = np.flatnonzero(np.diff(shards, prepend=shards[0] - 1)).tolist() if len(shards) else []
+            for start, end in zip(cuts, [*cuts[1:], len(shards)]):
+                if shards[start] != shard:
+                    shard, known = shards[start], None
+                while start < end and filters[start].is_valid:
+                    known = CuckooFilter.from_bytes(filters[start].as_py())
+                    start += 1
+                if known is not None and start < end:
+                    part = batch.slice(start, end - start).select(names)
+                    yield part.filter(pa.array(known.contains(part.column("hi").to_numpy())))
+
+    names = index.lines.columns
+    sorted_ = both.repartition("shard", "copy").sortWithinPartitions("shard", F.col("filter").isNull())
+    return sorted_.mapInArrow(run, index.lines.schema)
 
 
 def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:

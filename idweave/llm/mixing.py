@@ -9,12 +9,14 @@ multivariate hypergeometric draw, so every shard is a fair sample of the mix
 and all counts add up exactly. A node's draw depends on its place and the seed
 alone, so any task can repeat it and nothing but block counts is kept.
 
-The driver holds one row per source, as it holds their weights. A source has at
-most ``MAX_BLOCKS`` blocks, so their running sums are small windows.
+The driver holds one row per source, as it holds their weights. A source of n
+documents has about as many blocks as a block has documents, the square root of n: one
+task adds up the blocks of a source, and one fills the last block, and both stay small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,10 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idweave.llm.tables import WORD, saved
+from idweave.llm.tables import WORD, narrowed, saved, widened
 
-MAX_BLOCKS = 1024
-BLOCK_DOCUMENTS = 64
+TEXT = ("doc_id", "text", "source")
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -92,7 +93,8 @@ def draw_mix(
     """
     spark = docs.sparkSession
     added = ("size", "source_size", "target", "copies", "shards")
-    docs = docs.drop(*added)
+    given = docs.drop(*added)
+    docs = narrowed(given, *TEXT)
     sized = docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
         "pick": F.xxhash64(F.lit(seed), "doc_id", F.length("text")),
@@ -105,7 +107,7 @@ def draw_mix(
     targets = target_sizes(sizes, cycle, share * sum(sizes), most)
     sources = spark.createDataFrame(
         [
-            (i, r["source"], r["size"], t, min(MAX_BLOCKS, max(1, r["docs"] // BLOCK_DOCUMENTS)),
+            (i, r["source"], r["size"], t, math.isqrt(r["docs"]),
              int(t // r["size"]) if r["size"] else 0)
             for i, (r, t) in enumerate(zip(found, targets))
         ],
@@ -172,7 +174,7 @@ def draw_mix(
     sure = F.coalesce("sure", F.array().cast("array<int>"))
     return out.withColumn(
         "shards", F.when(F.col("picked") & F.col("maybe").isNotNull(), F.concat(sure, F.array("maybe"))).otherwise(sure)
-    ).withColumn("copies", F.size("shards")).select(*docs.columns, *added)
+    ).withColumn("copies", F.size("shards")).select(*widened(given, *TEXT), *added)
 
 
 def mix_sources(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
@@ -181,11 +183,12 @@ def mix_sources(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     Rows lie by shard, in a random order within it. Takes the options of
     :func:`draw_mix`, which names the results of odd rows.
     """
-    drawn = draw_mix(docs.drop("shard"), seed=seed, **options)
+    docs = docs.drop("shard")
+    drawn = draw_mix(narrowed(docs, *TEXT), seed=seed, **options)
     return (
-        drawn.select(*docs.drop("shard").columns, F.posexplode("shards").alias("copy", "shard"))
+        drawn.select(*TEXT, "others", F.posexplode("shards").alias("copy", "shard"))
         .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "copy"))
-        .repartition("shard", F.pmod("order", F.lit(16)))
+        .repartition("shard", F.pmod("order", F.lit(4096)))  # the session's settings say how many partitions
         .sortWithinPartitions("shard", "order")
-        .drop("copy", "order")
+        .select(*widened(docs, *TEXT), "shard")
     )

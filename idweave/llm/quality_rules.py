@@ -10,21 +10,14 @@ once, so that the texts are read once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.llm.tables import BLANKS, saved
+from idweave.llm.tables import BLANKS, bound, narrowed, saved, widened
 
 SYMBOLS = "#*$%&|<>"
 
 
-def bound(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` worked out once, however often it is used."""
-    return F.transform(F.array(value), then)[0]
-
-
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.filter(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), lambda w: w != "")
@@ -124,7 +117,8 @@ def apply_quality_rules(
     gives none.
     """
     added = ("word_chars", "n_symbols", "n_dup_lines", "n_words", "n_repeat_words", "base_failed", "failed", "kept", "host_rate")
-    docs = docs.drop(*added)
+    given = docs.drop("text", *added)
+    docs = narrowed(docs.drop(*added), "text", host)
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat * F.col("n_words"))
     length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
     odd = (length < 2.5) | (length > 15) | (F.col("n_symbols") > 0.3 * F.col("n_words")) | (F.col("n_dup_lines") > 30)
@@ -136,5 +130,5 @@ def apply_quality_rules(
     return (
         measured.join(verdicts, measured[host].eqNullSafe(verdicts["host"]), "left")
         .withColumn("kept", ~F.col("failed") & ~F.coalesce("host_failed", F.lit(False)))
-        .drop("host", "host_failed")
+        .select(*widened(given, host), *added)
     )

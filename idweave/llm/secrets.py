@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.llm.tables import saved
+from idweave.llm.tables import bound, saved
 
 NAMED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -23,6 +23,8 @@ RANDOM = (
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{24})(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])"
     r"[A-Za-z0-9+/_-]+"
 )
+#: Matches whose places are added up at once: arrays grow by so many, not by one.
+STRETCH = 256
 KINDS = ("assign", "access", "hex", "token")
 
 
@@ -46,8 +48,15 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0, shortest: int
         good = F.coalesce(F.length(x["value"]) >= shortest, F.lit(False))
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(one))).otherwise(state["spans"]).alias("spans"))
 
+    def append(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value")
+        ))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, add, lambda s: s["spans"])).otherwise(none)
+    stretches = lambda x: F.transform(F.sequence(F.lit(1), F.size(x), F.lit(STRETCH)), lambda i: F.aggregate(F.slice(x, i, STRETCH), start, add))
+    return F.when(text.rlike(pattern), F.aggregate(bound(found, stretches), start, append, lambda s: s["spans"])).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", copied: int = 2) -> DataFrame:
