@@ -1,8 +1,8 @@
 """A trie of word ids that counts phrases in bounded memory.
 
-The first levels are nodes that lead from a word to what follows it. Below them,
+Its first levels are nodes that branch on the next byte of a word id. Below them,
 containers count the rests of phrases in a hash table. A container that grows too large
-bursts into a node with a container for each next word. When the whole trie is full, its
+bursts into a node with a container for each next byte. When the whole trie is full, its
 largest subtrees leave it as sorted runs.
 
 A phrase is a string of bytes, ``ID`` for each word.
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 ID = 8
+BRANCH = 1
 
 
 class Container:
@@ -25,7 +26,7 @@ class Container:
 
 
 class PhraseTrie:
-    def __init__(self, burst: int = 16_384, room: int = 600_000):
+    def __init__(self, burst: int = 16_384, room: int = 400_000):
         self.burst, self.room = burst, room
         self.root: dict[bytes, dict | Container] = {}
         self.size = 0
@@ -33,11 +34,11 @@ class PhraseTrie:
     def add(self, counts: Mapping[bytes, int]) -> None:
         root = self.root
         for phrase, n in counts.items():
-            at, node, key = ID, root, phrase[:ID]
+            at, node, key = BRANCH, root, phrase[:BRANCH]
             child = node.get(key)
             while type(child) is dict:
-                node, key = child, phrase[at : at + ID]
-                at += ID
+                node, key = child, phrase[at : at + BRANCH]
+                at += BRANCH
                 child = node.get(key)
             if child is None:
                 child = node[key] = Container()
@@ -52,10 +53,10 @@ class PhraseTrie:
 
     @staticmethod
     def _burst(counts: dict[bytes, int]) -> dict[bytes, Container]:
-        """One container for each next word; a phrase that ends here has none and gets its own."""
+        """One container for each next byte; a phrase that ends here has none and gets its own."""
         node: dict[bytes, Container] = {}
         for rest, n in counts.items():
-            node.setdefault(rest[:ID], Container()).counts[rest[ID:]] = n
+            node.setdefault(rest[:BRANCH], Container()).counts[rest[BRANCH:]] = n
         return node
 
     def _subtrees(self, node: dict, before: bytes = b"") -> Iterator[tuple[dict, bytes, bytes]]:
@@ -65,12 +66,13 @@ class PhraseTrie:
             else:
                 yield node, key, before
 
-    def spill(self, keep: int = 0) -> Iterator[list[tuple[bytes, int]]]:
-        """Take out the largest subtrees, each as a sorted run, until ``keep`` phrases are left."""
+    def spill(self, keep: int = 0) -> Iterator[tuple[list[bytes], list[int]]]:
+        """Take out the largest subtrees, each as a sorted run of phrases and their counts, until ``keep`` phrases are left."""
         subtrees = sorted(self._subtrees(self.root), key=lambda x: -len(x[0][x[1]].counts))
         for node, key, before in subtrees:
             if self.size <= keep:
                 return
             counts = node.pop(key).counts
             self.size -= len(counts)
-            yield [(before + key + rest, n) for rest, n in sorted(counts.items())]
+            first, rests = before + key, sorted(counts)
+            yield [first + rest for rest in rests], [counts[rest] for rest in rests]

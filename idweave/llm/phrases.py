@@ -10,7 +10,7 @@ counted where hashes meet, and none is missed.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from idweave.llm.word_hashes import mixed, slices, span_hashes, text_bytes, word
 
 LONGEST = 4
 SLOTS = 1 << 26
+#: Tasks pass on so many counted phrases at once.
+SENT = 20_000
 _U = np.uint64
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -74,9 +76,9 @@ def count_phrases(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None,
 
         def spilled(keep: float) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
-                for counted in trie.spill(int(trie.size * keep)):
-                    phrases, n = zip(*counted)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())], ["lang", "phrase", "a"])
+                for phrases, counts in _joined(trie.spill(int(trie.size * keep))):
+                    langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(counts), np.int64)))
+                    yield pa.RecordBatch.from_arrays([langs, pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
 
         for batch in batches:
             for part in slices(batch):
@@ -115,6 +117,19 @@ def count_phrases(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None,
     return found.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
+def _joined(runs: Iterable[tuple[list[bytes], list[int]]]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Sorted runs, joined into some of at least ``SENT`` phrases."""
+    phrases, counts = [], []
+    for more, n in runs:
+        phrases += more
+        counts += n
+        if len(counts) >= SENT:
+            yield phrases, counts
+            phrases, counts = [], []
+    if counts:
+        yield phrases, counts
+
+
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Each run of equal values, with its first place and the one after its last."""
     cuts = np.flatnonzero(np.diff(values)) + 1
