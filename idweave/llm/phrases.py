@@ -217,11 +217,11 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000) -> Data
     one is left out.
 
     Returns lang, rank (from 1; ties by count, then by phrase), phrase, a, l, r, n (all
-    words of the language) and score. A null text has no words and a null language is
-    one of its own; repeated rows count each time. A text of any length is read whole.
+    words of the language) and score. A null text has no words and a null language
+    counts as ``und``; repeated rows count each time. A text of any length is read whole.
     An empty table gives no row. Other columns are not read.
     """
-    docs = docs.select("lang", "text")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     all_words = saved(word_counts(docs), "words")
     words = saved(with_ids(all_words.where(F.col("n") >= least)), "frequent-words")
     word_bits = slot_bitmap(words)

@@ -6,11 +6,15 @@ so that results can be compared between runs and with other implementations.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.llm.chat_format import format_chats, read_turns, unescape
 from idweave.llm.decontamination import find_leaks
 from idweave.llm.language_id import identify_languages
 from idweave.llm.line_dedup import drop_shared_lines, index_lines
@@ -115,5 +119,24 @@ def text_probabilities(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
-    docs = read_text_table(spark, table_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return mine_collocations(docs)
+    return mine_collocations(read_text_table(spark, table_dir, "documents"))
+
+
+def chat_digest(records: DataFrame) -> DataFrame:
+    """Format chat records (conv_id, record), and read turns and learned texts back from what was written."""
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = batch[["conv_id"]].copy()
+            turns = [read_turns(x) for x in batch["formatted"]]
+            learned = ["".join(unescape(x[s["start"] : s["end"]]) for s in spans) for x, spans in zip(batch["formatted"], batch["learned"])]
+            out["n_turns"] = [len(x) for x in turns]
+            out["turns_sha256"] = [sha("".join(f"{role}\n{text}\n" for role, text in x)) for x in turns]
+            out["loss_chars"], out["loss_sha256"] = [len(x) for x in learned], [sha(x) for x in learned]
+            out["formatted_chars"] = [len(x) for x in batch["formatted"]]
+            yield out
+
+    return format_chats(records).mapInPandas(
+        read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
