@@ -23,6 +23,7 @@ from idweave.plans import expected_sql as X
 from idweave.plans import queries as q
 from idweave.plans import resolution as P
 from idweave.session import new_run_dir
+from idweave.sources import lines as L
 from idweave.sources import snapshots as S
 from idweave.sources.state_store import StateStore
 from idweave.sources.tables import read_table
@@ -199,3 +200,25 @@ SELECT DISTINCT a.record_id, a.national_id, a.held_id, o.issued_to
 FROM a JOIN o ON o.issued_id = a.held_id
 WHERE {X._present('a.held_id')} AND NOT list_contains(o.issued_to, a.national_id)
 """
+
+
+def merge_entity_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write entity_lines as a gzip text export, then fold it into the latest earlier snapshot."""
+    out = new_run_dir(spark, "merge_entity_lines")
+    L.write_text(read_table(spark, table_dir, "entity_lines"), f"{out}/export")
+    history = S.restore_latest_snapshot(read_table(spark, table_dir, "entity_snapshots"), q.RUN_DATE)
+    return P.merge_entity_lines_job(
+        L.read_text(spark, f"{out}/export"), history.select("entity_id", "identifier").checkpoint(), out
+    )
+
+
+_OLD_EXPORT_OWNERS = f"""
+SELECT n.entity_id, coalesce(min(h.entity_id), n.entity_id) AS adopted_id
+FROM ({X.FLATTEN_ENTITY_LINES_SQL}) n LEFT JOIN ({X.RESTORE_LATEST_SNAPSHOT_SQL}) h USING (identifier) GROUP BY n.entity_id
+"""
+
+MERGE_ENTITY_LINES_SQL = f"""
+SELECT a.adopted_id AS entity_id, n.identifier
+FROM ({X.FLATTEN_ENTITY_LINES_SQL}) n JOIN ({_OLD_EXPORT_OWNERS}) a USING (entity_id)
+UNION SELECT entity_id, identifier FROM ({X.RESTORE_LATEST_SNAPSHOT_SQL})
+"""

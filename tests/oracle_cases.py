@@ -75,6 +75,7 @@ CASES = {
     "extend_dictionary": (q.extend_dictionary, X.EXTEND_DICTIONARY_SQL),
     "erase_records": (u.erase_records, u.ERASE_RECORDS_SQL),
     "stream_current_applications": (streams.stream_current_applications, streams.CURRENT_APPLICATIONS_SQL),
+    "merge_entity_lines": (u.merge_entity_lines, u.MERGE_ENTITY_LINES_SQL),
     "border_stays": (u.border_stays, u.BORDER_STAYS_SQL),
     "ownership_periods": (u.ownership_periods, u.OWNERSHIP_PERIODS_SQL),
     "office_load_quantiles": (u.office_load_quantiles, u.OFFICE_LOAD_QUANTILES_SQL),
