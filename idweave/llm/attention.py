@@ -138,20 +138,51 @@ def _by_group(wanted: np.ndarray) -> np.ndarray:
     return used[np.argsort((wanted[used] // MEMBERS).astype(np.uint8), kind="stable")]
 
 
-def log_shares(w: Weights, symbols: np.ndarray, borders: np.ndarray, start: int, batch: int = 40) -> np.ndarray:
-    """The natural log probability of each symbol, given those before it in its text."""
-    out = np.zeros(len(symbols), np.float32)
-    reads, targets = windows(symbols, borders, start)
-    for i in range(0, len(reads), batch):
-        t = targets[i : i + batch].ravel()
-        wanted = np.where(t >= 0, symbols[t], -1)
-        rows = _by_group(wanted)
-        group, member = np.divmod(wanted[rows], MEMBERS)
-        likes, sums, _, _ = _predict(w, _attend(w, reads[i : i + batch])[0][rows], group)
-        each = np.arange(len(rows))
-        shares = np.stack([likes[each, group], likes[each, GROUPS + member]], 1) / sums
-        out[t[rows]] = np.log(np.maximum(shares, 1e-30)).sum(1)
-    return out
+class Scorer:
+    """Scores symbols with fixed weights.
+
+    A query, key or value then depends on its symbol alone, so each is worked out once for
+    each symbol and looked up. The last row of each table stands for places outside a text.
+    """
+
+    def __init__(self, w: Weights):
+        self.w = w
+        heads = lambda m: np.append(m, np.zeros((1, WIDTH), m.dtype), 0).reshape(-1, HEADS, _HEAD).transpose(1, 0, 2)
+        part = lambda name: np.clip(w["embed"] @ w[name], -_LARGEST, _LARGEST)
+        inside = (np.arange(SYMBOLS + 1) < SYMBOLS).astype(np.float32)
+        self.query = np.ascontiguousarray(heads(part("query")) * np.float32(_HEAD**-0.5))
+        self.key = np.ascontiguousarray(heads(part("key")))
+        self.value = np.concatenate(
+            [heads(w["embed"] @ w["value"]), np.broadcast_to(inside[None, :, None], (HEADS, SYMBOLS + 1, 1))], -1
+        )
+        self.near = np.exp(w["near"])[:, _DISTANCE] * _VISIBLE
+
+    def states(self, reads: np.ndarray) -> np.ndarray:
+        """The state of each predicting place, as in training."""
+        here, mixed = reads[:, BEFORE:], []
+        for query, key, value, near in zip(self.query, self.key, self.value, self.near):
+            a = query[here] @ key[reads].transpose(0, 2, 1)
+            np.exp(a, out=a)
+            a *= near
+            summed = a @ value[reads]
+            mixed.append(summed[..., :-1] / (summed[..., -1:] + np.float32(1e-9)))
+        h = self.w["embed"][here.ravel()] + _flat(np.concatenate(mixed, -1)) @ self.w["join"]
+        return h + np.maximum(h @ self.w["up"], 0) @ self.w["down"]
+
+    def log_shares(self, symbols: np.ndarray, borders: np.ndarray, start: int, batch: int = 40) -> np.ndarray:
+        """The natural log probability of each symbol, given those before it in its text."""
+        out = np.zeros(len(symbols), np.float32)
+        reads, targets = windows(symbols, borders, start)
+        for i in range(0, len(reads), batch):
+            t = targets[i : i + batch].ravel()
+            wanted = np.where(t >= 0, symbols[t], -1)
+            rows = _by_group(wanted)
+            group, member = np.divmod(wanted[rows], MEMBERS)
+            likes, sums, _, _ = _predict(self.w, self.states(reads[i : i + batch])[rows], group)
+            each = np.arange(len(rows))
+            shares = np.stack([likes[each, group], likes[each, GROUPS + member]], 1) / sums
+            out[t[rows]] = np.log(np.maximum(shares, 1e-30)).sum(1)
+        return out
 
 
 def gradients(w: Weights, reads: np.ndarray, wanted: np.ndarray) -> tuple[float, Weights]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from idweave.llm import attention, line_dedup
 from idweave.llm.language_id import identify_languages
 from idweave.llm.line_dedup import drop_shared_lines, index_lines
-from idweave.llm.lm_scoring import score_texts
+from idweave.llm.lm_scoring import FROM_COUNTS, score_texts
 from idweave.llm.mixing import draw_mix, mix_sources
 from idweave.llm.packing import encode_whole, load_encoding
 from idweave.llm.phrase_trie import PhraseTrie
@@ -121,11 +121,11 @@ def test_attention_has_right_gradients_and_does_not_look_ahead():
         at, step = np.unravel_index(np.abs(slope).argmax(), slope.shape), 1e-5
         moved = lambda d: attention.gradients({**weights, name: weights[name] + d * (np.indices(slope.shape) == np.reshape(at, (-1, *[1] * slope.ndim))).all(0)}, reads, wanted)[0]
         assert slope[at] == pytest.approx((moved(step) - moved(-step)) / (2 * step), rel=1e-3)
-    logs = attention.log_shares(weights, symbols, borders, 3)
+    logs = attention.Scorer(weights).log_shares(symbols, borders, 3)
     changed = symbols.copy()
     changed[120:] = (changed[120:] + 7) % attention.SYMBOLS
-    assert np.allclose(attention.log_shares(weights, changed, borders, 3)[:120], logs[:120], atol=1e-5)
-    alone = attention.log_shares(weights, symbols[80:], np.array([0, 70]), 3)
+    assert np.allclose(attention.Scorer(weights).log_shares(changed, borders, 3)[:120], logs[:120], atol=1e-5)
+    alone = attention.Scorer(weights).log_shares(symbols[80:], np.array([0, 70]), 3)
     assert np.allclose(alone, logs[80:], atol=1e-5)
 
 
@@ -145,6 +145,7 @@ def test_text_probabilities_count_words_and_learn_order(spark):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert found[i].base_score == pytest.approx(base) and found[i].score <= 0
+        assert found[i].score >= base - math.log10(len(FROM_COUNTS)) - 1e-6  # word counts are one of the views
     last = len(texts)
     assert found[last + 1].score > found[last].score + 5  # the same words in a likely order
     assert found[last + 1].score == pytest.approx(found[0].score, rel=1e-3)
