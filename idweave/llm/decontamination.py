@@ -1,16 +1,15 @@
 """Removing benchmark passages from training documents.
 
-The words of all benchmark items form one generalised suffix automaton. A
-document's words run through it while the length of the longest match that ends
-at each word is tracked. Where the match is at least a window long, its words are
+The words of benchmark items form generalised suffix automata, one for each block of
+items. A document's words run through them while the length of the longest match that
+ends at each word is tracked. Where the match is at least a window long, its words are
 leaked. Items shorter than a window leak as a whole.
 
-Most words need no automaton: a match as long as the shortest window is a run of
-word pairs that the benchmark has, and array operations over whole batches find
-those runs. Only they are streamed.
-
-The automaton travels to every task, at about 1 KB for each benchmark word.
-Larger benchmarks are scanned in blocks, one after the other.
+Most words need no automaton: a match as long as the shortest window is a stretch of
+word pairs that the benchmark has. A table of ``2 ** BITS`` bits, however large the
+benchmark is, tells every task which pairs may be such. Documents without a stretch are
+done. Equal stretches of the others are scanned once, by the tasks of those blocks that
+share a window with them; each task builds the automaton of its block.
 """
 
 from __future__ import annotations
@@ -22,11 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from idweave.llm.word_hashes import ALPHANUMERIC, mixed, slices, span_hashes, text_bytes, word_spans, words_of
+from idweave.llm.tables import narrowed, saved, widened
+from idweave.llm.word_hashes import ALPHANUMERIC, mixed, shingles, slices, text_bytes, word_spans, words_of
+from idweave.operators.components import splittable_join
 
 BITS = 22
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 50_000  # words of the items in one automaton, at about 1 KB each
+TASK_WORDS = 1_000_000  # words that one task runs through an automaton
 _U = np.uint64
 
 
@@ -122,100 +125,194 @@ class SuffixAutomaton:
 
 
 @dataclass
-class Benchmark:
-    """What a task needs to find one block of items."""
+class Marks:
+    """Which words or pairs of neighbouring words the benchmark may have."""
 
-    automaton: SuffixAutomaton
     least: int  # words in the shortest window
-    starts: np.ndarray  # by a hash of one or two words: whether the items have them
-
-    @classmethod
-    def of(cls, items: list[tuple[object, np.ndarray]], window: int) -> Benchmark:
-        least = min(min(len(words), window) for _, words in items)
-        starts = np.zeros(1 << BITS, dtype=bool)
-        for _, words in items:
-            starts[_marks(words, least)] = True
-        return cls(SuffixAutomaton([(name, words.tolist()) for name, words in items], window), least, starts)
-
-    def find(self, words: np.ndarray, cuts: np.ndarray) -> dict[int, tuple[np.ndarray, set]]:
-        """For each text (between two cuts) with a leak: its leaked words and the items."""
-        known = self.starts[_marks(words, self.least)]
+    known: np.ndarray  # by a hash of one or two words
+
+    def stretches(self, words: np.ndarray, cuts: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """For each text (between two cuts) where a window may occur: the stretches of words that can hold one."""
         need = max(1, self.least - 1)
-        sums = np.concatenate([[0], np.cumsum(known)])
-        full = np.flatnonzero(sums[need:] - sums[:-need] == need) if len(known) >= need else np.zeros(0, np.int64)
-        out: dict[int, tuple[np.ndarray, set]] = {}
+        sums = np.concatenate([[0], np.cumsum(self.known[_slots(words, self.least)])])
+        full = np.flatnonzero(sums[need:] - sums[:-need] == need)
+        out: dict[int, list[tuple[int, int]]] = {}
         if not len(full):
             return out
         breaks = np.flatnonzero(np.diff(full) > 1) + 1
         firsts, lasts = full[np.concatenate([[0], breaks])], full[np.concatenate([breaks - 1, [len(full) - 1]])]
-        for first, last in zip(firsts, lasts + self.least):
+        for first, last in zip(firsts.tolist(), (lasts + self.least).tolist()):
             text = int(np.searchsorted(cuts, first, "right")) - 1
-            while first < last:  # a run may reach over the end of a text
-                end = min(last, cuts[text + 1])
+            while first < last:  # a stretch may reach over the end of a text
+                end = min(last, int(cuts[text + 1]))
                 if end - first >= self.least:
-                    hit, found = np.zeros(end - first, dtype=bool), set()
-                    self.automaton.scan(words[first:end].tolist(), hit, found)
-                    if found:
-                        whole, names = out.setdefault(text, (np.zeros(cuts[text + 1] - cuts[text], dtype=bool), set()))
-                        whole[first - cuts[text] : end - cuts[text]] |= hit
-                        names |= found
+                    out.setdefault(text, []).append((first, end))
                 first, text = end, text + 1
         return out
 
 
-def _marks(words: np.ndarray, least: int) -> np.ndarray:
+def _slots(words: np.ndarray, least: int) -> np.ndarray:
     """A slot for each word if a window may be one word long, else for each pair of neighbours."""
     return ((words if least == 1 else mixed(words[:-1] * _U(3) + words[1:])) >> _U(64 - BITS)).astype(np.int64)
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int) -> list[Benchmark]:
-    """Automata over the items (item_id, text) of the benchmark; items without words have none."""
-    rows = benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator()
-    blocks, block, size = [], [], 0
-    for row in rows:
-        words, _ = words_of(pa.array([row["text"]]), ALPHANUMERIC)
-        if len(words):
-            block.append((row["item_id"], words))
-            size += len(words)
-        if size >= BLOCK_WORDS:
-            blocks.append(Benchmark.of(block, window))
-            block, size = [], 0
-    return [*blocks, *([Benchmark.of(block, window)] if block else [])]
+def _hashes(words: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(words.as_py(), _U)
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, clean: bool, coverage: float) -> DataFrame:
-    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
-    item = benchmark.schema["item_id"].dataType.simpleString()
-    blocks = [docs.sparkSession.sparkContext.broadcast(x) for x in benchmark_blocks(benchmark, window)]
-    kept = [c for c in docs.columns if clean or c != "text"]
+def item_words(benchmark: DataFrame, window: int) -> DataFrame:
+    """The words of all items that have some: item_id, words (hashes) and n (their number).
+
+    Long items come in several rows, which overlap so that each window lies in one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                data, borders = text_bytes(part.column("text"))
-                starts, ends = word_spans(data, borders, ALPHANUMERIC)
-                words, cuts = span_hashes(data, starts, ends), np.searchsorted(starts, borders)
-                found: dict[int, tuple[np.ndarray, set]] = {}
-                for block in blocks:
-                    for i, (hit, names) in block.value.find(words, cuts).items():
-                        old = found.get(i)
-                        found[i] = (hit | old[0], names | old[1]) if old else (hit, names)
-                if clean:
-                    yield _cleaned(part, found, data, borders, starts, ends, cuts, coverage)
-                    continue
-                hits, names = np.zeros(part.num_rows, dtype=np.int64), [[]] * part.num_rows
-                for i, (hit, which) in found.items():
-                    hits[i], names[i] = hit.sum(), sorted(which, key=lambda x: (x is None, x))
+                words, cuts = words_of(part.column("text"), ALPHANUMERIC)
+                rows = [
+                    (i, words[at : min(at + BLOCK_WORDS + window - 1, end)])
+                    for i, (start, end) in enumerate(zip(cuts, cuts[1:]))
+                    for at in range(start, max(end - window + 1, start + (end > start)), BLOCK_WORDS)
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in kept), pa.array(np.diff(cuts)), pa.array(hits), pa.array(names, pa.list_(ITEM_TYPES[item]))],
-                    [*kept, "n_words", "n_hit", "items"],
+                    [
+                        part.column("item_id").take(pa.array([i for i, _ in rows], pa.int64())),
+                        pa.array([x.tobytes() for _, x in rows], pa.binary()), pa.array([len(x) for _, x in rows], pa.int64()),
+                    ], ["item_id", "words", "n"],
                 )
 
-    added = "" if clean else f", n_words long, n_hit long, items array<{item}>"
-    return docs.mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in kept) + added)
+    kind = StructField("item_id", benchmark.schema["item_id"].dataType)
+    return benchmark.select("item_id", "text").mapInArrow(run, StructType([kind, StructField("words", BinaryType()), StructField("n", LongType())]))
 
 
-ITEM_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+def _from_words(rows: DataFrame, values, name: str, *others: str) -> DataFrame:
+    """The distinct ``values(words)`` of each row as column ``name``, with its ``others``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(values(_hashes(x))).astype(np.int64) for x in batch.column("words")]
+            at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), *(batch.column(c).take(at) for c in others)], [name, *others]
+            )
+
+    return rows.mapInArrow(run, StructType([StructField(name, LongType()), *(rows.schema[c] for c in others)]))
+
+
+def _scan_stretches(stretches: DataFrame, items: DataFrame, window: int, least: int) -> DataFrame:
+    """The leaks in distinct stretches (stretch, words): stretch, hit (a byte for each word) and items."""
+    blocks = max(1, -(-(items.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS))
+    items = items.withColumn("block", F.pmod(F.xxhash64("words"), F.lit(blocks)))
+    windows_of = lambda words: shingles(words, least).view(np.int64)
+    held = _from_words(items, windows_of, "gram", "block").distinct()
+    sized = stretches.withColumn("n", (F.length("words") / 8).cast("long"))
+    routes = saved(
+        splittable_join(_from_words(sized, windows_of, "gram", "stretch", "n"), held, "gram").select("stretch", "block", "n").distinct(),
+        "routes",
+    )
+    tasks = routes.groupBy("block").agg(F.ceil(F.sum("n") / TASK_WORDS).alias("tasks"))
+    task = F.pmod(F.xxhash64("stretch"), F.col("tasks")).alias("task")
+    sent = splittable_join(routes.drop("n"), tasks, "block").select("stretch", "block", task).join(stretches, "stretch")
+    needed = items.join(tasks, "block").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        names = known.column("item_id").to_pylist()
+        automaton = SuffixAutomaton(((name, _hashes(x).tolist()) for name, x in zip(names, known.column("words"))), window)
+        out = []
+        for stretch, words in zip(texts.column("stretch").to_pylist(), texts.column("words")):
+            words = _hashes(words).tolist()
+            hit, found = np.zeros(len(words), bool), set()
+            automaton.scan(words, hit, found)
+            if found:
+                out.append((stretch, hit.tobytes(), list(found)))
+        kinds = [pa.string(), pa.binary(), pa.list_(known.schema.field("item_id").type)]
+        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names=["stretch", "hit", "items"])
+
+    schema = StructType([StructField("stretch", StringType()), StructField("hit", BinaryType()), StructField("items", ArrayType(items.schema["item_id"].dataType))])
+    return sent.groupBy("block", "task").cogroup(needed.groupBy("block", "task")).applyInArrow(run, schema)
+
+
+def _split(rows: DataFrame, marks: Marks | None, suspected: bool, with_text: bool) -> DataFrame:
+    """The rows with stretches that may be leaked, or those without: others, n_words, stretches (and text)."""
+    kept = ["others", *(["text"] if with_text else [])]
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("words", pa.binary())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, cuts = words_of(part.column("text"), ALPHANUMERIC)
+                found = marks.stretches(words, cuts) if marks and len(words) >= marks.least else {}
+                chosen = np.full(part.num_rows, not suspected)
+                chosen[list(found)] = suspected
+                lists = [
+                    [{"first": a - int(cuts[i]), "words": words[a:b].tobytes()} for a, b in found.get(i, ())]
+                    for i in np.flatnonzero(chosen).tolist()
+                ]
+                own = part.filter(pa.array(chosen))
+                yield pa.RecordBatch.from_arrays(
+                    [*(own.column(c) for c in kept), pa.array(np.diff(cuts)[chosen]), pa.array(lists, kind)], [*kept, "n_words", "stretches"]
+                )
+
+    stretch = StructType([StructField("first", LongType()), StructField("words", BinaryType())])
+    return rows.mapInArrow(
+        run, StructType([*(rows.schema[c] for c in kept), StructField("n_words", LongType()), StructField("stretches", ArrayType(stretch))])
+    )
+
+
+def _scan(docs: DataFrame, benchmark: DataFrame, window: int, clean: bool, coverage: float) -> DataFrame:
+    """All documents with their leaks counted, or those that stay, without their leaks (``clean``)."""
+    items = saved(item_words(benchmark, window), "benchmark-words")
+    shortest, rows, marks = items.agg(F.min("n")).first()[0], narrowed(docs, "text"), None
+    if shortest:
+        least = min(shortest, window)
+        known = np.zeros(1 << BITS, dtype=bool)
+        # At most 2 ** BITS different slots come to the driver.
+        known[_from_words(items, lambda words: _slots(words, least), "slot").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+        marks = Marks(least, known)
+    item = StructField("items", ArrayType(benchmark.schema["item_id"].dataType))
+    counts = [StructField("n_words", LongType()), StructField("n_hit", LongType()), item]
+    clear = _split(rows, marks, False, clean)
+    back = widened(docs, "text") if clean else [F.col("others")[c].alias(c) for c in docs.columns if c != "text"]
+    added = [] if clean else ["n_words", "n_hit", "items"]
+    if not clean:
+        clear = clear.withColumn("n_hit", F.lit(0).cast("long")).withColumn("items", F.array().cast(item.dataType))
+    if marks is None:
+        return clear.select(*back, *added)
+
+    suspects = saved(_split(rows, marks, True, clean).withColumn("row", F.monotonically_increasing_id()), "suspects")
+    each = suspects.select("row", F.explode("stretches").alias("s")).select("row", "s.first", "s.words", F.md5("s.words").alias("stretch"))
+    distinct = saved(each.groupBy("stretch").agg(F.first("words").alias("words")), "stretches")
+    leaks = saved(_scan_stretches(distinct, items, window, marks.least), "leaks")
+    hits = splittable_join(each.drop("words"), leaks, "stretch").groupBy("row").agg(F.collect_list(F.struct("first", "hit", "items")).alias("hits"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[int, tuple[np.ndarray, set]] = {}
+            sizes = batch.column("n_words").to_pylist()
+            for i, leaked in enumerate(batch.column("hits").to_pylist()):
+                if leaked:
+                    found[i] = np.zeros(sizes[i], bool), set()
+                for leak in leaked or ():
+                    found[i][0][leak["first"] :][: len(leak["hit"])] |= np.frombuffer(leak["hit"], bool)
+                    found[i][1].update(leak["items"])
+            if clean:
+                data, borders = text_bytes(batch.column("text"))
+                starts, ends = word_spans(data, borders, ALPHANUMERIC)
+                part = batch.select(["others", "text"])
+                yield _cleaned(part, found, data, borders, starts, ends, np.searchsorted(starts, borders), coverage)
+                continue
+            hit, names = np.zeros(batch.num_rows, np.int64), [[]] * batch.num_rows
+            for i, (which, own) in found.items():
+                hit[i], names[i] = which.sum(), sorted(own, key=lambda x: (x is None, x))
+            kind = batch.schema.field("hits").type.value_type.field("items").type
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("others"), batch.column("n_words"), pa.array(hit), pa.array(names, kind)], ["others", "n_words", "n_hit", "items"]
+            )
+
+    shape = [rows.schema["others"], *([rows.schema["text"]] if clean else counts)]
+    done = suspects.drop("stretches").join(hits, "row", "left").mapInArrow(finish, StructType(shape))
+    return clear.select(*back, *added).unionByName(done.select(*back, *added))
 
 
 def _cleaned(part, found, data, borders, starts, ends, cuts, coverage) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from idweave.llm import chat_format, packing
+from idweave.llm import chat_format, decontamination, packing
 from idweave.llm.cuckoo import CuckooFilter
 from idweave.llm.decontamination import find_leaks, remove_leaks
 from idweave.llm.language_id import identify_languages
@@ -265,8 +265,10 @@ def leaked(text, items, window):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("shortest", [1, 2, 4])
-def test_leaks_equal_a_search_for_every_window(spark, shortest):
+@pytest.mark.parametrize("shortest, block", [(1, 50_000), (2, 50_000), (4, 50_000), (3, 8)])
+def test_leaks_equal_a_search_for_every_window(spark, monkeypatch, shortest, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)  # the smallest gives several blocks, and items in pieces
+    monkeypatch.setattr(decontamination, "TASK_WORDS", 20 * block)
     draw = random.Random(shortest)
     make = lambda n: " ".join(draw.choices("ab", k=n))
     items = [(i, make(draw.randint(shortest, 9))) for i in range(4)] + [(7, None), (8, "--"), (9, make(30)), (10, "a, B! a")]
