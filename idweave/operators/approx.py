@@ -51,7 +51,7 @@ def partial_entity_counts(links: DataFrame, cap: int, tolerance: float = 0.001)
     from idweave.operators.dictionary import encode_links, number_values
 
     dictionary = number_values(links)
-    edges = C.star_edges(encode_links(links, dictionary)).checkpoint()
+    edges = C.star_edges(encode_links(links, dictionary)).distinct().checkpoint()
     vertices = dictionary.count()
     while not edges.isEmpty():
         after, seen, chained = C.star_round(edges)

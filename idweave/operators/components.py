@@ -4,44 +4,51 @@ Identifiers are vertices and each record connects all its identifiers. The
 record is first turned into a star: every identifier is joined to the
 record's least identifier, k - 1 edges for k identifiers rather than k^2.
 
-The loop is the alternating large-star / small-star algorithm of Kiveris et
-al., "Connected Components in MapReduce and Beyond" (SoCC 2014), written as
-DataFrame aggregates and joins on long vertex codes (identifiers are numbered
-once and the numbering is checkpointed; a component is named after its least
-identifier at the end):
-
-* large star: every vertex u links each larger neighbour to m(u), the least
-  of u and its neighbours;
-* small star: every vertex links itself and its smaller neighbours to the
-  least of them.
-
-Each round is checkpointed to the session's checkpoint folder, so lineage
-stays short and a lost executor recomputes one round, not the whole loop.
-The loop ends only at a true fixed point: every vertex has at most one
-smaller neighbour and no vertex has both smaller and larger neighbours, which
-makes each component a star around its least vertex. Equal edge counts
-between rounds are not taken as proof. A caller may set ``max_rounds``; past it
-the job fails instead of returning partial labels.
-
-Per-vertex minima are computed with ``groupBy().agg(min)`` (partially
-aggregated on the map side) and joined back, never with ``collect_set`` or a
-window, which would put all neighbours of a hub identifier into one task. Spark
-splits a hub's rows in a join only if both sides are shuffled for that join, and
-a side aggregated by the join key isn't; :func:`splittable_join` makes sure.
+The loop contracts the graph, as in Boegeholz, Brand and Todor, "In-database
+connected component analysis" (ICDE 2020), on long vertex codes (identifiers are
+numbered once and the numbering is checkpointed; a component is named after its
+least identifier at the end). In each round every vertex picks the first of itself
+and its neighbours, in an order that changes from round to round. All vertices with
+the same pick become one, and edges inside it vanish. A component that is done thus
+leaves the loop, and the rounds shrink geometrically: together they cost little more
+than the first. The graph is done when no edge is left. The picks of all rounds,
+followed from the last to the first, give each vertex its component.
+
+Each round is checkpointed to the session's checkpoint folder, so lineage stays short
+and a lost executor recomputes one round, not the whole loop. A caller may set
+``max_rounds``; past it the job fails instead of returning partial labels. Without it,
+the last ``SMALL`` edges or fewer are joined up in one task, which spares small graphs
+most rounds.
+
+:func:`star_round` is one step of the large-star / small-star algorithm of Kiveris et
+al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It keeps all vertices
+in the graph, so an unfinished clustering can be read off after any round.
+
+What a vertex picks is computed with ``groupBy().agg(min)`` (partially aggregated on
+the map side) and joined back, never with ``collect_set`` or a window, which would put
+all neighbours of a hub identifier into one task. Spark splits a hub's rows in a join
+only if both sides are shuffled for that join, and a side aggregated by the join key
+isn't; :func:`splittable_join` makes sure.
 """
 
 from __future__ import annotations
 
 import logging
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from idweave.operators.dictionary import encode_links, number_values
 
 log = logging.getLogger(__name__)
 
+#: So many edges or fewer are joined up in one task.
+SMALL = 1 << 18
+
 
 class RoundLimitExceeded(RuntimeError):
     """Raised when the components loop does not reach a fixed point in time."""
@@ -52,21 +59,26 @@ def splittable_join(rows: DataFrame, grouped: DataFrame, key: str, how: str = "i
 
     The second key is a function of the first and changes no result. The
     aggregate isn't partitioned by both, so it is shuffled again, and adaptive
-    execution can then split the partitions of hot keys.
+    execution can then split the partitions of hot keys. It is a single bit, which
+    adds next to nothing to the shuffled rows.
     """
     other = f"{key}_again"
-    again = F.xxhash64(key).alias(other)
+    again = F.xxhash64(key).bitwiseAND(F.lit(1)).alias(other)
     return rows.select("*", again).join(grouped.select("*", again), [key, other], how).drop(other)
 
 
 def star_edges(coded_links: DataFrame, group_col: str = "record_id") -> DataFrame:
-    """Edges (src, dst) from each member code to its group's least code, src > dst."""
-    least = coded_links.groupBy(group_col).agg(F.min("code").alias("dst"))
+    """Edges (src, dst) from each member code to its group's least code, src > dst.
+
+    A group's links are sorted on disk if need be. Repeated links give repeated edges.
+    """
+    least = F.first("code").over(
+        Window.partitionBy(group_col).orderBy("code").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return (
-        splittable_join(coded_links, least, group_col)
-        .where(F.col("code") != F.col("dst"))
-        .select(F.col("code").alias("src"), "dst")
-        .distinct()
+        coded_links.where(F.col(group_col).isNotNull())
+        .select(F.col("code").alias("src"), least.alias("dst"))
+        .where("src != dst")
     )
 
 
@@ -118,45 +130,101 @@ def star_round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     return nxt, out_degree, chained
 
 
-def _metric(observation: Observation, name: str):
-    try:
-        return observation.get.get(name)
-    except Exception:
-        return None
+def contraction(edges: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """What each vertex picks, as (src, dst), and the edges between the picks.
+
+    The order of round ``turn`` compares codes after flipping a fixed random choice of bits.
+    """
+    flips = F.lit(random.Random(turn).getrandbits(63))
+    ends = edges.select(
+        F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    )
+    picks = (
+        ends.groupBy("src")
+        .agg(F.min(F.col("dst").bitwiseXOR(flips)).alias("near"))
+        .select("src", F.least("near", F.col("src").bitwiseXOR(flips)).bitwiseXOR(flips).alias("dst"))
+        .checkpoint()
+    )
+    one = splittable_join(edges, picks.withColumnRenamed("dst", "one"), "src").select("one", "dst")
+    both = splittable_join(one, picks.select(F.col("src").alias("dst"), F.col("dst").alias("other")), "dst")
+    return picks, both.where("one != other").select(
+        F.greatest("one", "other").alias("src"), F.least("one", "other").alias("dst")
+    ).distinct().checkpoint()
+
+
+def joined_up(edges: DataFrame) -> DataFrame:
+    """The least vertex of the component of each vertex of a small graph, as (src, dst), from one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = parent[up]
+                x = up
+            return x
+
+        for batch in batches:
+            for one, other in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+                one, other = root(one), root(other)
+                parent[max(one, other)] = min(one, other)
+        ends = [pa.array(list(parent), pa.int64()), pa.array([root(x) for x in list(parent)], pa.int64())]
+        yield pa.RecordBatch.from_arrays(ends, ["src", "dst"])
+
+    return edges.coalesce(1).mapInArrow(run, "src long, dst long")
 
 
 def star_components(edges: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, int]:
-    """Run the loop on edges ``(src, dst)`` of long codes with src > dst.
+    """Run the loop on edges ``(src, dst)`` of long codes, src != dst.
 
-    Returns ``(parents, rounds)`` where ``parents`` maps every non-root vertex
-    that occurs in an edge to its component's least vertex, as ``(src, dst)``.
-    Vertices absent from ``parents`` are their own component's least vertex.
-    ``rounds`` counts the rounds that changed the graph; one more round, run in
-    the same job as the last checkpoint, confirms the fixed point.
+    Returns ``(parents, rounds)`` where ``parents`` maps each vertex that occurs in
+    an edge to the one that stands for its component, as ``(src, dst)``. Vertices
+    absent from ``parents`` stand for their own component.
     """
-    current = edges
-    rounds = 0
-    while True:
-        nxt, out_degree, chained = star_round(current)
-        nxt = nxt.checkpoint()
-        max_smaller = _metric(out_degree, "max_smaller")
-        chains = _metric(chained, "chained")
-        if max_smaller is None or chains is None:
-            # The optimiser removes the observed nodes of a plan it proves
-            # empty; anything else without metrics is an error.
-            if current.isEmpty():
-                break
-            raise RuntimeError("connected components round finished without its metrics")
-        if max_smaller <= 1 and chains == 0:
+    edges = edges.checkpoint()
+    picked: list[DataFrame] = []
+    while left := edges.count():
+        if max_rounds is None and left <= SMALL:
+            picked.append(joined_up(edges).checkpoint())
             break
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
+        if max_rounds is not None and len(picked) == max_rounds:
             raise RoundLimitExceeded(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        current = nxt
+        picks, edges = contraction(edges, len(picked))
+        picked.append(picks)
+    rounds = len(picked)
     log.info("connected components converged after %d rounds", rounds)
-    return nxt, rounds
+    if not picked:
+        return edges, rounds
+    parents = picked.pop()
+    while picked:
+        later = parents.select(F.col("src").alias("dst"), F.col("dst").alias("last"))
+        parents = splittable_join(picked.pop(), later, "dst", "left").select("src", F.coalesce("last", "dst").alias("dst"))
+    return parents.where("src != dst").checkpoint(), rounds
+
+
+def joined_components(parents: DataFrame, edges: DataFrame) -> DataFrame:
+    """``parents`` as :func:`star_components` gives them, after more ``edges`` (src, dst) have come.
+
+    Each earlier component takes part as a single vertex.
+    """
+    ends = edges
+    for end in ("src", "dst"):
+        up = parents.select(F.col("src").alias(end), F.col("dst").alias("up"))
+        ends = splittable_join(ends, up, end, "left").withColumn(end, F.coalesce("up", end)).drop("up")
+    later, _ = star_components(ends.where("src != dst"))
+    moved = later.select(F.col("src").alias("dst"), F.col("dst").alias("last"))
+    return splittable_join(parents, moved, "dst", "left").select(
+        "src", F.coalesce("last", "dst").alias("dst")
+    ).unionByName(later).checkpoint()
+
+
+def vertex_roots(vertices: DataFrame, parents: DataFrame) -> DataFrame:
+    """identifier, code, root of ``vertices`` (identifier, code)."""
+    return vertices.join(
+        parents.select(F.col("src").alias("code"), F.col("dst").alias("root")), "code", "left"
+    ).select("identifier", "code", F.coalesce("root", "code").alias("root"))
 
 
 @dataclass
@@ -201,7 +269,7 @@ def link_components(
     max_rounds: int | None = None,
     dictionary: DataFrame | None = None,
 ) -> Components:
-    """Cluster the identifiers of ``links`` (group_col, identifier), no size cap.
+    """Cluster the identifiers of ``links`` (group_col, identifier; repeats allowed), no size cap.
 
     The encoded links, the dictionary and every round are checkpointed: later
     joins read them again, a lost executor costs little, and no table stays
@@ -219,10 +287,7 @@ def link_components(
         vertices = dictionary.join(coded.select("code"), "code", "left_semi")
     parents, rounds = star_components(star_edges(coded, group_col), max_rounds)
     links.unpersist()
-    roots = vertices.join(
-        parents.select(F.col("src").alias("code"), F.col("dst").alias("root")), "code", "left"
-    ).select("identifier", "code", F.coalesce("root", "code").alias("root"))
-    return Components(dictionary, coded, roots, rounds, group_col)
+    return Components(dictionary, coded, vertex_roots(vertices, parents), rounds, group_col)
 
 
 def identifier_components(comp: Components) -> DataFrame:

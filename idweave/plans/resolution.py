@@ -50,7 +50,7 @@ def resolve_links(links: DataFrame, cap: int = DEFAULT_CAP, max_rounds: int | No
 
 def resolve_batch(rows: DataFrame, cap: int = DEFAULT_CAP, rules=None) -> BatchResolution:
     """Application rows to entities named after their least record id."""
-    return resolve_links(R.explode_links(rows, rules), cap)
+    return resolve_links(R.present_identifiers(rows, rules), cap)
 
 
 def resolve_apart(links: DataFrame, parts: list[str], cap: int = DEFAULT_CAP) -> DataFrame:

@@ -213,3 +213,21 @@ def test_new_links_change_only_the_state_they_touch(spark):
     records = {r["record_id"]: r["component_id"] for r in after.records.collect()}
     assert records == {"0": "a", "1": "a", "2": "c", "3": "x", "4": "c", "5": "q", "6": "a"}
     assert as_spec(I.member_entities(after, 4)) == ["2:c d y", "3:x", "5:q"]
+
+
+def test_finished_components_leave_the_clustering_loop(spark):
+    pairs = spark.range(1000).selectExpr("2 * id + 1 AS src", "2 * id AS dst")
+    picks, left = C.contraction(pairs, 0)
+    assert picks.count() == 2000 and picks.select("dst").distinct().count() == 1000 and left.isEmpty()
+
+
+def test_rounds_and_the_single_task_give_the_same_components(spark):
+    edges = spark.range(300).selectExpr("id + 1 + id div 50 AS src", "id + id div 50 AS dst")
+    groups = []
+    for limit in (None, 50):
+        parents, _ = C.star_components(edges, limit)
+        found = {}
+        for row in parents.collect():
+            found.setdefault(row["dst"], {row["dst"]}).add(row["src"])
+        groups.append(sorted(map(sorted, found.values())))
+    assert groups[0] == groups[1] == [list(range(51 * i, 51 * i + 51)) for i in range(6)]
