@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from idweave.operators import history as H
 from idweave.operators import records as R
 from idweave.operators.dictionary import extend_dictionary
 from idweave.plans import queries as q
@@ -55,6 +56,20 @@ def test_an_old_export_is_folded_into_history(spark, tmp_path):
     assert sorted(written) == ["10:a b c x y", "20:c", "30:w z", "7:q r:s"]
 
 
+def test_each_run_adds_its_new_rows_to_the_components_of_the_run_before(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    rows = spark.createDataFrame(
+        [("2", "a", 1), ("2", "b", 2), ("3", "c", 1), ("1", "b", 2), ("4", "c", 3), ("4", "a", 3), ("5", "z", 9)],
+        "record_id string, held_id string, day int",
+    ).selectExpr(
+        "record_id", "held_id", "timestamp_ntz '2023-12-31 12:00:00' + make_interval(0, 0, 0, day) AS loaded_at",
+        "'213' AS category", "'' AS id_a", "'' AS id_b", "'' AS issued_id", "'1' AS outcome",
+    )
+    assert H.first_runs(rows, days).count() == rows.count()
+    runs = {day: as_spec(mapping) for day, mapping in P.resolve_runs(rows, days, 4)}
+    assert runs == {days[0]: ["2:a", "3:c"], days[1]: ["1:a b", "3:c"], days[2]: ["1:a b c", "5:z"]}
+
+
 def test_rebuilt_snapshots_equal_runs_one_after_another(spark, odd):
     apps = read_table(spark, odd, "applications")
     rebuilt = {}
