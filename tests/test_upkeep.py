@@ -231,3 +231,13 @@ def test_clerk_verdicts_unite_and_dispute(spark, odd):
     united = groups([{e} for e in mapping.values()] + [{entity[a], entity[b]} for (a, b), (*_, v) in latest.items() if v == "same"])
     disputed = {united[entity[a]] for (a, b), (*_, v) in latest.items() if v == "different" and united[entity[a]] == united[entity[b]]}
     assert found == {i: (united[e], united[e] in disputed) for i, e in mapping.items()}
+
+
+def test_reading_the_store_joins_its_base_once_however_many_changes_follow(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"), {"t": "k"})
+    joins = []
+    for batch in range(5):
+        store.append(batch, {"t": spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, v int")})
+        joins.append(store.read()["t"]._jdf.queryExecution().analyzed().toString().count("Join "))
+    assert joins[0] == 0 and len(set(joins[1:4])) == 1
+    assert sorted(map(tuple, store.read()["t"].collect())) == [("a", 4), *((f"b{i}", i) for i in range(5))]
