@@ -2,7 +2,9 @@
 
 Identifiers are vertices and each record connects all its identifiers. The
 record is first turned into a star: every identifier is joined to the
-record's least identifier, k - 1 edges for k identifiers rather than k^2.
+record's first identifier, k - 1 edges for k identifiers rather than k^2. An identifier
+that only one link holds joins nothing: it stays out of the loop, and takes the component
+of its record at the end.
 
 The loop contracts the graph, as in Boegeholz, Brand and Todor, "In-database
 connected component analysis" (ICDE 2020), on long vertex codes (identifiers are
@@ -42,7 +44,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from idweave.operators.dictionary import encode_links, number_values
+from idweave.operators.dictionary import number_values
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,26 @@ def star_edges(coded_links: DataFrame, group_col: str = "record_id") -> DataFram
     )
 
 
+def record_stars(coded_links: DataFrame, group_col: str = "record_id") -> DataFrame:
+    """Each group's links as a star: <group_col>, src, dst, repeated, checkpointed.
+
+    ``coded_links`` are (group_col, code, repeated). ``dst`` is the group's first code,
+    a repeated one if it has any. The group itself stands on one row, where src = dst;
+    it is null on the others.
+    """
+    order = Window.partitionBy(group_col).orderBy(F.desc("repeated"), "code")
+    first = F.first("code").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        coded_links.where(F.col(group_col).isNotNull())
+        .select(
+            F.when(F.row_number().over(order) == 1, F.col(group_col)).alias(group_col),
+            F.col("code").alias("src"), first.alias("dst"), "repeated",
+        )
+        .where(F.col(group_col).isNotNull() | (F.col("src") != F.col("dst")))
+        .checkpoint()
+    )
+
+
 def star_round(edges: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     """One large-star then small-star step on oriented edges (src > dst).
 
@@ -231,26 +253,30 @@ def vertex_roots(vertices: DataFrame, parents: DataFrame) -> DataFrame:
 
 @dataclass
 class Components:
-    """Result of clustering links: codes, per-vertex roots and the round count."""
+    """Result of clustering links: codes, what stands for each vertex, and the round count."""
 
-    dictionary: DataFrame  # identifier, code
-    coded_links: DataFrame  # <group_col>, code
-    roots: DataFrame  # identifier, code, root
+    vertices: DataFrame  # identifier, code
+    groups: DataFrame  # <group_col>, code: any one of each group's
+    parents: DataFrame  # src, dst: as star_components gives them
     rounds: int
     group_col: str = "record_id"
 
     def identifier_roots(self) -> DataFrame:
         """identifier, code, root for every vertex."""
-        return self.roots
+        return vertex_roots(self.vertices, self.parents)
 
     def component_sizes(self) -> DataFrame:
         """root, size (distinct identifiers)."""
-        return self.roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+        return self.identifier_roots().groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+
+    def joined_sizes(self) -> DataFrame:
+        """root, size of the components of two or more identifiers."""
+        return self.parents.groupBy(F.col("dst").alias("root")).agg((F.count(F.lit(1)) + 1).alias("size"))
 
     def group_roots(self) -> DataFrame:
         """<group_col>, root: every group (record) lies in exactly one component."""
-        least = self.coded_links.groupBy(self.group_col).agg(F.min("code").alias("code"))
-        return least.join(self.roots.select("code", "root"), "code").select(self.group_col, "root")
+        up = self.parents.select(F.col("src").alias("code"), F.col("dst").alias("up"))
+        return splittable_join(self.groups, up, "code", "left").select(self.group_col, F.coalesce("up", "code").alias("root"))
 
     def component_records(self) -> DataFrame:
         """root, records (distinct groups in the component)."""
@@ -262,7 +288,7 @@ class Components:
         Codes need not follow identifier order, so the name is a partial
         aggregate per component rather than a lookup of the root's code.
         """
-        return self.roots.groupBy("root").agg(F.min("identifier").alias("component_id"))
+        return self.identifier_roots().groupBy("root").agg(F.min("identifier").alias("component_id"))
 
 
 def link_components(
@@ -273,23 +299,28 @@ def link_components(
 ) -> Components:
     """Cluster the identifiers of ``links`` (group_col, identifier; repeats allowed), no size cap.
 
-    The encoded links, the dictionary and every round are checkpointed: later
+    The stars of the records, the dictionary and every round are checkpointed: later
     joins read them again, a lost executor costs little, and no table stays
-    cached in the session.
+    cached in the session. Links without a group join nothing.
     """
-    shared = dictionary is not None
     # The links are read twice (dictionary, encoding): keep them for the second pass.
     links = links.persist()
-    if not shared:
-        dictionary = number_values(links)
-    coded = encode_links(links, dictionary, group_col).checkpoint()
-    vertices = dictionary
-    if shared:
+    if dictionary is None:
+        numbered = number_values(links)
+        vertices = numbered.select("identifier", "code")
+    else:
         # A shared dictionary may hold identifiers these links never use.
-        vertices = dictionary.join(coded.select("code"), "code", "left_semi")
-    parents, rounds = star_components(star_edges(coded, group_col), max_rounds)
+        numbered = dictionary.withColumn("repeated", F.lit(True))
+        vertices = dictionary.join(links.select("identifier"), "identifier", "left_semi").checkpoint()
+    stars = record_stars(links.join(numbered, "identifier").select(group_col, "code", "repeated"), group_col)
     links.unpersist()
-    return Components(dictionary, coded, vertex_roots(vertices, parents), rounds, group_col)
+    edges = stars.where("src != dst")
+    inner, rounds = star_components(edges.where("repeated").select("src", "dst"), max_rounds)
+    above = inner.select(F.col("src").alias("dst"), F.col("dst").alias("up"))
+    single = splittable_join(edges.where("NOT repeated").select("src", "dst"), above, "dst", "left")
+    parents = inner.unionByName(single.select("src", F.coalesce("up", "dst").alias("dst"))).checkpoint()
+    groups = stars.where(F.col(group_col).isNotNull()).select(group_col, F.col("dst").alias("code"))
+    return Components(vertices, groups, parents, rounds, group_col)
 
 
 def identifier_components(comp: Components) -> DataFrame:

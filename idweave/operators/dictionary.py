@@ -70,15 +70,16 @@ def extend_dictionary(saved: DataFrame, identifiers: DataFrame) -> DataFrame:
 
 
 def number_values(identifiers: DataFrame, col: str = "identifier") -> DataFrame:
-    """Distinct values of ``col`` with unique 64-bit codes in no particular order.
+    """Distinct values of ``col`` with unique 64-bit codes in no particular order, and whether they repeat.
 
     Enough for clustering, which names a component by its least identifier
     afterwards; it avoids the sampling pass and range shuffle of an ordered
     dictionary. The codes depend on task layout, so the result is
-    checkpointed and must be reused for encoding and decoding.
+    checkpointed and must be reused for encoding and decoding. Columns:
+    identifier, code, repeated (more than one row holds the value).
     """
-    distinct = identifiers.select(F.col(col).alias("identifier")).distinct()
-    return distinct.select("identifier", F.monotonically_increasing_id().alias("code")).checkpoint()
+    distinct = identifiers.groupBy(F.col(col).alias("identifier")).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    return distinct.select("identifier", F.monotonically_increasing_id().alias("code"), "repeated").checkpoint()
 
 
 def encode_links(links: DataFrame, dictionary: DataFrame, group_col: str = "record_id") -> DataFrame:

@@ -27,25 +27,23 @@ def rejected_roots(comp: Components, cap: int) -> DataFrame:
     return comp.component_sizes().where(F.col("size") >= F.lit(cap))
 
 
-def entity_names(comp: Components, roots: DataFrame) -> DataFrame:
-    """root, entity_id: the least group (record) id of each component in ``roots``."""
-    return (
-        splittable_join(comp.group_roots(), roots.select("root"), "root", "left_semi")
-        .groupBy("root")
-        .agg(F.min(comp.group_col).alias("entity_id"))
-    )
+def entity_names(comp: Components, cap: int | None) -> DataFrame:
+    """root, entity_id: the least group (record) id of each component under the cap."""
+    names = comp.group_roots().groupBy("root").agg(F.min(comp.group_col).alias("entity_id"))
+    if cap is None:
+        return names
+    size = F.coalesce("size", F.lit(1))
+    return names.join(comp.joined_sizes(), "root", "left").where(size < F.lit(cap)).select("root", "entity_id")
 
 
 def entity_mapping(comp: Components, cap: int | None) -> DataFrame:
     """(entity_id, identifier) for every identifier of a kept component."""
-    names = entity_names(comp, kept_roots(comp, cap))
-    return splittable_join(comp.identifier_roots(), names, "root").select("entity_id", "identifier")
+    return splittable_join(comp.identifier_roots(), entity_names(comp, cap), "root").select("entity_id", "identifier")
 
 
 def record_entities(comp: Components, cap: int | None) -> DataFrame:
     """(record_id, entity_id) for records in kept components."""
-    names = entity_names(comp, kept_roots(comp, cap))
-    return splittable_join(comp.group_roots(), names, "root").select(comp.group_col, "entity_id")
+    return splittable_join(comp.group_roots(), entity_names(comp, cap), "root").select(comp.group_col, "entity_id")
 
 
 def oversized_components(comp: Components, links: DataFrame, cap: int) -> DataFrame:

@@ -98,7 +98,7 @@ def resolve_runs(rows: DataFrame, run_dates: list, cap: int = DEFAULT_CAP) -> It
         parents = C.star_components(edges)[0] if parents is None else C.joined_components(parents, edges)
         had = F.col("run_date") <= F.lit(day)
         vertices = members.where(had).select("identifier", "code")
-        comp = C.Components(vertices, records.where(had), C.vertex_roots(vertices, parents), 0)
+        comp = C.Components(vertices, records.where(had), parents, 0)
         yield day, E.entity_mapping(comp, cap)
 
 

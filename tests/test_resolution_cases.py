@@ -231,3 +231,20 @@ def test_rounds_and_the_single_task_give_the_same_components(spark):
             found.setdefault(row["dst"], {row["dst"]}).add(row["src"])
         groups.append(sorted(map(sorted, found.values())))
     assert groups[0] == groups[1] == [list(range(51 * i, 51 * i + 51)) for i in range(6)]
+
+
+def test_identifiers_of_a_single_link_stay_out_of_the_clustering_loop(spark, monkeypatch):
+    looped = []
+    loop = C.star_components
+
+    def counted(edges, max_rounds=None):
+        looped.append(edges.count())
+        return loop(edges, max_rounds)
+
+    monkeypatch.setattr(C, "star_components", counted)
+    comp = C.link_components(links_df(spark, "1:a b c; 2:c d; 3:e f; 4:g; 5:d h"))
+    assert looped == [1]  # c and d alone are held twice
+    groups = {}
+    for row in comp.identifier_roots().collect():
+        groups.setdefault(row["root"], []).append(row["identifier"])
+    assert sorted(map(sorted, groups.values())) == [["a", "b", "c", "d", "h"], ["e", "f"], ["g"]]
