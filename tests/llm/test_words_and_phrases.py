@@ -7,13 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from idweave.llm import attention, line_dedup
 from idweave.llm.language_id import identify_languages
 from idweave.llm.line_dedup import drop_shared_lines, index_lines
-from idweave.llm.lm_scoring import FROM_COUNTS, score_texts
+from idweave.llm.lm_scoring import FROM_COUNTS, ROUNDS, lessons, score_texts
 from idweave.llm.mixing import draw_mix, mix_sources
 from idweave.llm.packing import encode_whole, load_encoding
 from idweave.llm.phrase_trie import PhraseTrie
@@ -129,6 +130,14 @@ def test_attention_has_right_gradients_and_does_not_look_ahead():
     assert np.allclose(alone, logs[80:], atol=1e-5)
 
 
+def test_attention_learns_from_every_piece_once():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(0, 50, size).astype("<i4") for size in draw.integers(1, 2000, 900)]
+    batches = [pa.RecordBatch.from_pydict({"pieces": pa.array([x.tobytes() for x in texts[i : i + 70]], pa.binary())}) for i in range(0, 900, 70)]
+    wanted = np.concatenate([w.ravel() for turn in range(ROUNDS) for _, w in lessons(iter(batches), np.arange(51) + 1, turn)])
+    assert (np.bincount(wanted[wanted >= 0], minlength=52) == np.bincount(np.concatenate(texts) + 1, minlength=52)).all()
+
+
 def test_text_probabilities_count_words_and_learn_order(spark):
     draw = random.Random(3)
     sentence = lambda: " ".join(f"{a} {b}" for a, b in draw.choices([("Red", "apple"), ("blue", "sky"), ("green", "tree"), ("old", "house")], k=80))
