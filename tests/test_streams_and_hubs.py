@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from idweave.operators import approx
 from idweave.operators import components as C
+from idweave.operators.matches import possible_matches
 from idweave.operators.sets import identifier_neighbourhoods
 from idweave.plans import queries
 from idweave.sources.tables import APPLICATIONS
@@ -138,3 +139,11 @@ def test_repeated_sets_do_not_multiply_neighbours(spark):
     sets = spark.createDataFrame([(["a", "b"],), (["b", "a", "a"],), (["b", "c"],)] * 50, "identifiers array<string>")
     found = {r.identifier: (r.neighbours, r.size) for r in identifier_neighbourhoods(sets).collect()}
     assert found == {"a": (["a", "b"], 2), "b": (["a", "b", "c"], 3), "c": (["b", "c"], 2)}
+
+
+def test_rows_that_match_no_key_are_mostly_dropped_before_a_join(spark):
+    rows = spark.range(100_000).selectExpr("CAST(id AS string) AS a", "id % 7 AS b", "'x' AS c")
+    keys = rows.where("a % 10 = 3").select("b", "a")
+    found = possible_matches(rows, keys.union(keys), ["a", "b"])
+    assert found.columns == rows.columns and found.join(keys, ["a", "b"], "left_semi").count() == 10_000
+    assert found.count() < 11_000

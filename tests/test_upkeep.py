@@ -241,3 +241,14 @@ def test_reading_the_store_joins_its_base_once_however_many_changes_follow(spark
         joins.append(store.read()["t"]._jdf.queryExecution().analyzed().toString().count("Join "))
     assert joins[0] == 0 and len(set(joins[1:4])) == 1
     assert sorted(map(tuple, store.read()["t"].collect())) == [("a", 4), *((f"b{i}", i) for i in range(5))]
+
+
+def test_small_changes_do_not_make_the_store_write_a_large_base_again(spark, tmp_path):
+    store = StateStore(spark, str(tmp_path / "state"), {"t": "k"})
+    store.append(0, {"t": spark.range(100_000).selectExpr("uuid() AS k", "0 AS v")})
+    base = store.steps()[0]
+    for batch in range(1, 7):
+        store.append(batch, {"t": spark.createDataFrame([("a", batch), (f"b{batch}", batch)], "k string, v int")})
+    assert store.steps()[0] == base
+    wanted = spark.createDataFrame([("a",), ("a",), ("b3",), ("none",)], "k string")
+    assert sorted(map(tuple, store.read_keys("t", wanted).collect())) == [("a", 6), ("b3", 3)]
