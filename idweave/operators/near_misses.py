@@ -8,7 +8,7 @@ that exactly the wanted pairs meet:
 * swapped: one value with two neighbours swapped is the other. Only the value whose
   first of the two is lower is entered with them swapped.
 
-Each pair meets once, so no pair has to be compared or removed afterwards.
+Each pair meets once, so none has to be removed afterwards. The index is shuffled once.
 """
 
 from __future__ import annotations
@@ -16,10 +16,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: What an entry stands for. Two entries of one name make a pair if their roles add up to zero.
+REPLACED, CHANGED, WHOLE = 0, 1, -1
 
-def _name(error: str, place: Column, text: Column) -> Column:
-    """96 bits that stand for an error at a place and the text it leaves."""
-    return F.struct(F.lit(error).alias("error"), F.xxhash64(place, text).alias("high"), F.hash(text, place).alias("low"))
+
+def _entry(role: int, *left: Column) -> Column:
+    """An entry under 64 bits that stand for what an error leaves of a value."""
+    return F.struct(F.xxhash64(*left).alias("name"), F.lit(role).cast("byte").alias("role"))
+
+
+def _numbered(values: DataFrame) -> DataFrame:
+    return values.select(F.monotonically_increasing_id().alias("no"), "*").checkpoint()
+
+
+def _met(numbered: DataFrame) -> DataFrame:
+    """Pairs of near misses among ``numbered`` (no, kind, value), as numbers: one, other."""
+    size, value, kind, none = F.char_length("value"), F.col("value"), F.col("kind"), F.lit(0)
+    i = F.col("place")
+    numbered = numbered.where("kind IS NOT NULL")
+    head, tail = F.substring(value, F.lit(1), i - 1), F.substring(value, i + 1, size)
+    letter = lambda at: F.substring(value, at, F.lit(1))
+    places = numbered.where(size > 0).select("no", "kind", "value", F.explode(F.sequence(F.lit(1), size)).alias("place"))
+
+    replaced = _entry(REPLACED, F.lit("replaced"), kind, i, F.concat(head, tail))
+    # Leaving out any of several equal neighbours gives one text: only the first counts.
+    first = (i == 1) | (letter(i) != letter(i - 1))
+    shorter = F.when(first, _entry(CHANGED, F.lit("left out"), kind, F.concat(head, tail)))
+    turned = F.concat(head, letter(i + 1), letter(i), F.substring(value, i + 2, size))
+    swapped = F.when((i < size) & (letter(i) < letter(i + 1)), _entry(CHANGED, F.lit("swapped"), kind, turned))
+    whole = [_entry(WHOLE, F.lit(error), kind, value) for error in ("left out", "swapped")]
+    entries = (
+        places.select("no", F.explode(F.array(replaced, shorter, swapped)).alias("entry"))
+        .unionByName(numbered.select("no", F.explode(F.array(*whole)).alias("entry")))
+        .where("entry IS NOT NULL")
+        .select("no", "entry.*")
+        .repartition("name")
+    )
+    # Both sides of the join read the same shuffled entries.
+    one, other = (entries.select("name", F.col("role").alias(f"{x}_role"), F.col("no").alias(x)) for x in ("one", "other"))
+    return one.join(other, "name").where("one_role + other_role = 0 AND one < other").select("one", "other")
+
+
+def _beside(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` (no, value, more) of both numbers of each pair, as structs a and b in the order of their values.
+
+    Values that only share a name by chance are further than two changes apart, and are dropped.
+    """
+    row = F.struct("value", *(c for c in rows.columns if c not in ("no", "value")))
+    for side in ("one", "other"):
+        pairs = pairs.join(rows.select(F.col("no").alias(side), row.alias(f"{side}_row")), side)
+    return pairs.where(F.levenshtein("one_row.value", "other_row.value") <= 2).select(
+        F.least("one_row", "other_row").alias("a"), F.greatest("one_row", "other_row").alias("b")
+    )
 
 
 def near_misses(values: DataFrame) -> DataFrame:
@@ -28,32 +76,9 @@ def near_misses(values: DataFrame) -> DataFrame:
     Characters are Unicode code points. An empty value is one character from each
     value of one character.
     """
-    numbered = values.select(F.monotonically_increasing_id().alias("no"), "kind", "value").checkpoint()
-    size = F.char_length("value")
-    value, none = F.col("value"), F.lit(0)
-    head = lambda i: F.substring(value, F.lit(1), i)
-    tail = lambda i: F.substring(value, i + 1, size)
-    letter = lambda i: F.substring(value, i, F.lit(1))
-    places = lambda last: F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    without = lambda i: F.concat(head(i - 1), tail(i))
-    swaps = F.filter(places(size - 1), lambda i: letter(i) < letter(i + 1))
-
-    def index(names: Column, side: str) -> DataFrame:
-        entries = numbered.select("kind", F.col("no").alias(side), F.explode(names).alias("name"))
-        return entries.select("kind", side, "name.*")
-
-    replaced = F.transform(places(size), lambda i: _name("replaced", i, without(i)))
-    # Leaving out any of several equal neighbours gives one text: only the first counts.
-    first = F.filter(places(size), lambda i: (i == 1) | (letter(i) != letter(i - 1)))
-    shorter = F.transform(first, lambda i: _name("left out", none, without(i)))
-    swapped = F.transform(swaps, lambda i: _name("swapped", none, F.concat(head(i - 1), letter(i + 1), letter(i), tail(i + 1))))
-    whole = F.array(_name("left out", none, value), _name("swapped", none, value))
-    met = index(F.concat(replaced, shorter, swapped), "one").join(
-        index(F.concat(replaced, whole), "other"), ["kind", "error", "high", "low"]
-    ).where("error != 'replaced' OR one < other")
-    side = lambda name: numbered.select(F.col("no").alias(name), F.col("value").alias(f"{name}_value"))
-    return met.select("kind", "one", "other").join(side("one"), "one").join(side("other"), "other").select(
-        "kind", F.least("one_value", "other_value").alias("value_a"), F.greatest("one_value", "other_value").alias("value_b")
+    numbered = _numbered(values.select("kind", "value"))
+    return _beside(_met(numbered), numbered).select(
+        "a.kind", F.col("a.value").alias("value_a"), F.col("b.value").alias("value_b")
     )
 
 
@@ -63,11 +88,11 @@ def near_miss_report(given: DataFrame, mapping: DataFrame) -> DataFrame:
     ``given`` has kind, value and record_id, repeats allowed; ``mapping`` is
     (entity_id, identifier).
     """
-    counts = given.distinct().groupBy("kind", "value").agg(F.count("*").alias("records")).checkpoint()
-    pairs = near_misses(counts.select("kind", "value"))
-    for x in ("a", "b"):
-        owner = mapping.select(F.col("identifier").alias(f"value_{x}"), F.col("entity_id").alias(f"entity_{x}"))
-        held = counts.select("kind", F.col("value").alias(f"value_{x}"), F.col("records").alias(f"records_{x}"))
-        pairs = pairs.join(held, ["kind", f"value_{x}"]).join(owner, f"value_{x}", "left")
-    same = F.coalesce(F.col("entity_a") == F.col("entity_b"), F.lit(False))
-    return pairs.select("kind", "value_a", "value_b", "records_a", "records_b", same.alias("same_entity"))
+    counts = _numbered(given.distinct().groupBy("kind", "value").agg(F.count("*").alias("records")))
+    owner = mapping.select(F.col("identifier").alias("value"), "entity_id")
+    pairs = _beside(_met(counts), counts.join(owner, "value", "left").checkpoint())
+    same = F.coalesce(F.col("a.entity_id") == F.col("b.entity_id"), F.lit(False))
+    return pairs.select(
+        "a.kind", F.col("a.value").alias("value_a"), F.col("b.value").alias("value_b"),
+        F.col("a.records").alias("records_a"), F.col("b.records").alias("records_b"), same.alias("same_entity"),
+    )

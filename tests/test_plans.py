@@ -1,5 +1,8 @@
 """Physical plans stay in the JVM and read only what they need."""
 
+import re
+
+from idweave.operators.near_misses import near_misses
 from idweave.plans import queries as q
 from idweave.plans import resolution as P
 
@@ -53,3 +56,10 @@ def test_sets_are_encoded_by_number_and_nothing_stays_cached(spark):
     decoded = {r["copies"]: r["identifiers"] for r in P.decoded_sets(encoded, result.dictionary).collect()}
     assert decoded == {2: wide.split(), 1: ["i000", "i001"]}
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_near_misses_shuffle_their_index_once(spark):
+    pairs = near_misses(spark.createDataFrame([("x", "abc"), ("x", "abd"), ("x", "ab")], "kind string, value string"))
+    assert len(pairs.collect()) == 3
+    final = plan_of(pairs).split("Initial Plan")[0]
+    assert re.search("ReusedExchange .*REPARTITION_BY_COL", final)
