@@ -24,7 +24,15 @@ def kept_roots(comp: Components, cap: int | None) -> DataFrame:
 
 def rejected_roots(comp: Components, cap: int) -> DataFrame:
     """root, size of components at or over the cap."""
-    return comp.component_sizes().where(F.col("size") >= F.lit(cap))
+    sizes = comp.joined_sizes() if cap > 1 else comp.component_sizes()
+    return sizes.where(F.col("size") >= F.lit(cap))
+
+
+def rejected_codes(comp: Components, cap: int) -> DataFrame:
+    """root, code of every member of the components at or over the cap."""
+    roots = rejected_roots(comp, cap).select("root")
+    below = comp.parents.select(F.col("dst").alias("root"), F.col("src").alias("code"))
+    return splittable_join(below, roots, "root", "left_semi").unionByName(roots.select("root", F.col("root").alias("code")))
 
 
 def entity_names(comp: Components, cap: int | None) -> DataFrame:
@@ -52,28 +60,25 @@ def oversized_components(comp: Components, links: DataFrame, cap: int) -> DataFr
     top_identifier is the member held by the most distinct records (ties go
     to the least identifier).
     """
-    rejected = rejected_roots(comp, cap)
-    members = splittable_join(comp.identifier_roots(), rejected.select("root"), "root", "left_semi")
+    codes = rejected_codes(comp, cap).checkpoint()
+    members = comp.vertices.join(codes, "code").select("root", "identifier")
     held_by = links.groupBy("identifier").agg(F.count(F.lit(1)).alias("held_by"))
-    busiest = (
-        members.join(held_by, "identifier")
-        .groupBy("root")
-        .agg(F.min(F.struct((-F.col("held_by")).alias("k"), F.col("identifier"))).alias("top"))
-        .select("root", F.col("top.identifier").alias("top_identifier"),
-                (-F.col("top.k")).alias("top_records"))
+    busiest = members.join(held_by, "identifier").groupBy("root").agg(
+        F.min("identifier").alias("component_id"),
+        F.count(F.lit(1)).alias("size"),
+        F.min(F.struct((-F.col("held_by")).alias("k"), F.col("identifier"))).alias("top"),
     )
-    return (
-        rejected.join(comp.component_records(), "root")
-        .join(comp.root_names(), "root")
-        .join(busiest, "root")
-        .select("component_id", "size", "records", "top_identifier", "top_records")
+    records = comp.groups.join(codes, "code").groupBy("root").agg(F.count(F.lit(1)).alias("records"))
+    return busiest.join(records, "root").select(
+        "component_id", "size", "records", F.col("top.identifier").alias("top_identifier"), (-F.col("top.k")).alias("top_records")
     )
 
 
 def rejected_members(comp: Components, cap: int) -> DataFrame:
     """(component_id, identifier) of every member of a rejected component."""
-    names = comp.root_names().join(rejected_roots(comp, cap), "root", "left_semi")
-    return splittable_join(comp.identifier_roots(), names, "root").select("component_id", "identifier")
+    members = comp.vertices.join(rejected_codes(comp, cap), "code").select("root", "identifier").checkpoint()
+    names = members.groupBy("root").agg(F.min("identifier").alias("component_id"))
+    return splittable_join(members, names, "root").select("component_id", "identifier")
 
 
 def join_anchors(members: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -63,3 +63,7 @@ def test_near_misses_shuffle_their_index_once(spark):
     assert len(pairs.collect()) == 3
     final = plan_of(pairs).split("Initial Plan")[0]
     assert re.search("ReusedExchange .*REPARTITION_BY_COL", final)
+
+
+def test_oversized_components_read_the_applications_once(spark, sf001):
+    assert "FileScan" not in plan_of(q.oversized_components(spark, sf001))
