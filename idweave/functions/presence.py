@@ -41,10 +41,11 @@ def is_present(value: Column) -> Column:
 
     Never null: a null value gives false.
     """
-    return F.coalesce(
-        value.rlike(NON_WHITESPACE_PATTERN) & (F.lower(value) != F.lit("null")),
-        F.lit(False),
-    )
+    # Almost all values begin with a visible ASCII character or aren't four bytes long:
+    # these need no regular expression and no copy in lower case.
+    visible = (value >= F.lit("!")) & (value < F.lit("\x7f"))
+    other_word = (F.octet_length(value) != 4) | (F.lower(value) != F.lit("null"))
+    return F.coalesce((visible | value.rlike(NON_WHITESPACE_PATTERN)) & other_word, F.lit(False))
 
 
 def holds_unwritable(value: Column) -> Column:

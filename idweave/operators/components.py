@@ -91,10 +91,13 @@ def record_stars(coded_links: DataFrame, group_col: str = "record_id") -> DataFr
     a repeated one if it has any. The group itself stands on one row, where src = dst;
     it is null on the others.
     """
-    order = Window.partitionBy(group_col).orderBy(F.desc("repeated"), "code")
+    # Record ids often begin alike, so they are sorted by a hash first, made after the shuffle.
+    order = Window.partitionBy("_hash", group_col).orderBy(F.desc("repeated"), "code")
     first = F.first("code").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         coded_links.where(F.col(group_col).isNotNull())
+        .repartition(group_col)
+        .withColumn("_hash", F.xxhash64(group_col))
         .select(
             F.when(F.row_number().over(order) == 1, F.col(group_col)).alias(group_col),
             F.col("code").alias("src"), first.alias("dst"), "repeated",

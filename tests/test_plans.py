@@ -2,6 +2,7 @@
 
 import re
 
+from idweave.functions.presence import is_present
 from idweave.operators.near_misses import near_misses
 from idweave.plans import queries as q
 from idweave.plans import resolution as P
@@ -67,3 +68,10 @@ def test_near_misses_shuffle_their_index_once(spark):
 
 def test_oversized_components_read_the_applications_once(spark, sf001):
     assert "FileScan" not in plan_of(q.oversized_components(spark, sf001))
+
+
+def test_visible_values_are_present_whatever_they_begin_with(spark):
+    present = ["!", "x ", "nulls", "null ", " null", "nul", "\x7f", "\u00a0", "\u00e9", "\u3000a", "12ab", "\u00e9ab"]
+    missing = ["", " ", "\t\n", "\u3000", "null", "NULL", "nUlL", "    ", None]
+    rows = spark.createDataFrame([(v,) for v in present + missing], "v string")
+    assert [v for (v,) in rows.where(is_present(rows.v)).collect()] == present
